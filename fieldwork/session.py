@@ -63,3 +63,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def checkpointed(spark: SparkSession, df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before iterative work (model fits, repeated scans) so each pass reads
+    the stored rows instead of recomputing the whole plan; a lost executor's
+    share is re-read from the shared folder rather than rebuilt.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_path(spark, "checkpoints"))
+    return df.checkpoint(eager=True)
