@@ -78,6 +78,7 @@ def seeded_split(
     fraction: float,
     group: Sequence[str] = (),
     flag: str = "is_drawn",
+    ranges: int | None = None,
 ) -> DataFrame:
     """Flag exactly ``ceil(fraction * m)`` rows of each group of ``m`` rows.
 
@@ -86,7 +87,7 @@ def seeded_split(
     """
     keyed = df.withColumn("_draw", seeded_key(seed, *id_cols))
     ranked = with_position(
-        keyed, ["_draw", *id_cols], group=group, name="_pos", total_name="_m"
+        keyed, ["_draw", *id_cols], group=group, name="_pos", total_name="_m", ranges=ranges
     )
     return ranked.withColumn(
         flag, F.col("_pos") <= F.ceil(F.col("_m") * F.lit(float(fraction)))
@@ -99,13 +100,14 @@ def contiguous_folds(
     k: int,
     group: Sequence[str] = (),
     name: str = "fold",
+    ranges: int | None = None,
 ) -> DataFrame:
     """Assign folds 0..k-1 as contiguous runs under ``order`` within ``group``.
 
     With m rows the first ``m mod k`` folds hold ``floor(m / k) + 1`` rows and
     the rest ``floor(m / k)`` (unshuffled k-fold).
     """
-    ranked = with_position(df, order, group=group, name="_pos", total_name="_m")
+    ranked = with_position(df, order, group=group, name="_pos", total_name="_m", ranges=ranges)
     q = F.floor(F.col("_m") / k)
     r = F.col("_m") - q * k
     i = F.col("_pos") - 1
