@@ -18,6 +18,7 @@ from fieldwork.functions.distributions import chi2_upper, t_p_value
 from fieldwork.operators import graph
 from fieldwork.operators.linear import design, fit_glm, fit_ols, safe_float, table
 from fieldwork.operators.ordinal import seeded_split
+from fieldwork.operators.profile import profile_intervals
 from fieldwork.session import checkpointed, work_path
 from fieldwork.sources.tables import read_table
 
@@ -264,6 +265,14 @@ def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, rows, "term string, exp_estimate double")
 
 
+def win_confidence_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Profile-likelihood intervals for every coefficient of the full logit."""
+    _, d, fit = _full_logit(spark, data_dir)
+    bounds = profile_intervals(spark, d.frame, fit.estimate, fit.std_error, fit.deviance, level)
+    rows = [(t, safe_float(lo), safe_float(hi), "profile") for t, (lo, hi) in zip(fit.terms, bounds)]
+    return table(spark, rows, "term string, lower double, upper double, method string")
+
+
 def win_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequential analysis of deviance: terms added in order, the team factor
     as one term, chi-square test on each drop in deviance."""

@@ -126,3 +126,48 @@ def test_deviance_table_adds_up(spark, sf001):
     assert rows[0].resid_dev == pytest.approx(fit.null_deviance)
     assert rows[-1].resid_dev == pytest.approx(fit.residual_deviance, rel=1e-6)
     assert sum(r.deviance for r in rows[1:]) == pytest.approx(fit.null_deviance - fit.residual_deviance, rel=1e-6)
+
+
+def _numpy_profile_deviance(x, y, j, b, iters=100):
+    """Least deviance with coefficient j held at b (plain Newton in NumPy)."""
+    beta = np.zeros(x.shape[1])
+    beta[j] = b
+    free = [k for k in range(x.shape[1]) if k != j]
+    for _ in range(iters):
+        mu = 1 / (1 + np.exp(-(x @ beta)))
+        g = x.T @ (y - mu)
+        h = (x.T * (mu * (1 - mu))) @ x
+        beta[free] += np.linalg.solve(h[np.ix_(free, free)], g[free])
+    mu = 1 / (1 + np.exp(-(x @ beta)))
+    return -2 * np.sum(y * np.log(mu) + (1 - y) * np.log(1 - mu))
+
+
+def test_profile_bounds_raise_deviance_by_the_quantile(spark):
+    from fieldwork.operators.linear import design, fit_glm
+    from fieldwork.operators.profile import chi2_quantile, profile_intervals
+
+    rng = np.random.default_rng(4)
+    x1 = rng.normal(size=300)
+    x2 = rng.normal(size=300)
+    y = (rng.random(300) < 1 / (1 + np.exp(-(0.3 + 0.8 * x1 - 0.5 * x2)))).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for a, b, c in zip(x1, x2, y)], "x1 double, x2 double, y int")
+    d = design(df, ["x1", "x2"], "y")
+    fit = fit_glm(d, "binomial")
+    bounds = profile_intervals(spark, d.frame, fit.estimate, fit.std_error, fit.deviance)
+    x = np.column_stack([np.ones(300), x1, x2])
+    q = chi2_quantile(0.95)
+    assert q == pytest.approx(3.841459, abs=1e-6)
+    for j, (lo, hi) in enumerate(bounds):
+        assert lo < fit.estimate[j] < hi
+        for b in (lo, hi):
+            assert _numpy_profile_deviance(x, y.astype(float), j, b) - fit.deviance == pytest.approx(q, abs=1e-4)
+
+
+def test_win_confidence_intervals_rows(spark, sf001):
+    rows = q.win_confidence_intervals(spark, sf001).collect()
+    coef = q.win_model_coefficients(spark, sf001).collect()
+    assert {r.term for r in rows} == {r.term for r in coef}
+    for r in rows:
+        assert r.method == "profile"
+        if r.lower is not None and r.upper is not None:
+            assert r.lower < r.upper
