@@ -37,6 +37,7 @@ from fieldwork.sources.tables import WEBEXTRACT
 DAY_COL = "record_day"
 EPOCH = dt.datetime(1970, 1, 1)
 COLUMNS = [f.name for f in WEBEXTRACT.fields]
+FEED_SCHEMA = T.StructType([*WEBEXTRACT.fields, T.StructField(DAY_COL, T.DateType())])
 
 
 # ------------------------------------------------------------ state merge
@@ -103,7 +104,7 @@ def upsert_deliveries(
     restarts). Consecutive days are merged together, ``days_per_merge`` at a
     time; the merge rule makes that equal to applying them one by one.
     """
-    feed = spark.read.parquet(feed_dir)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_dir)
     days = delivery_days(feed)
     done, version = applied_days(spark, target_dir)
     pending = [d for d in days if d not in done]
@@ -165,7 +166,7 @@ def stream_latest_scores(
     feed_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 500,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Run the feed through a stateful streaming query until every file
     present has been processed; returns the result table.
