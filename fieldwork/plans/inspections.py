@@ -49,6 +49,21 @@ def _unscored_keys(distinct_rows: DataFrame) -> DataFrame:
     )
 
 
+def unscored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of inspections with no score on any row.
+
+    Repeated rows cannot change whether a score exists, so this reads only
+    the three columns it needs and skips the distinct.
+    """
+    return (
+        read_table(spark, data_dir, "webextract")
+        .groupBy(*INSPECTION)
+        .agg(F.count("score").alias("_scored"))
+        .filter(F.col("_scored") == 0)
+        .select(*INSPECTION)
+    )
+
+
 def cleaned_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct extract rows, without the rows of wholly unscored inspections.
 
@@ -56,8 +71,7 @@ def cleaned_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     keys; adaptive execution broadcasts that set when its measured size allows
     and otherwise splits skewed partitions of the sort-merge join.
     """
-    rows = distinct_extract(spark, data_dir)
-    return rows.join(_unscored_keys(rows).select(*INSPECTION), INSPECTION, "left_anti")
+    return distinct_extract(spark, data_dir).join(unscored_keys(spark, data_dir), INSPECTION, "left_anti")
 
 
 def _per_inspection_scores(scored_rows: DataFrame) -> DataFrame:
