@@ -19,7 +19,7 @@ from fieldwork.operators import graph
 from fieldwork.operators.linear import design, fit_glm, fit_ols, safe_float, table
 from fieldwork.operators.ordinal import seeded_split
 from fieldwork.operators.profile import profile_intervals
-from fieldwork.session import checkpointed, work_path
+from fieldwork.session import checkpointed, input_tag, work_path
 from fieldwork.sources.tables import read_table
 
 GRAPH = ["matchid", "teamid"]
@@ -53,8 +53,9 @@ def pass_edge_lists(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Dynamic partition overwrite replaces exactly the graphs being written, so
     a rerun overwrites those graphs' partitions and leaves the others alone.
+    The default folder is specific to the input folder.
     """
-    out = out_dir or work_path(spark, "passes", "edge_lists")
+    out = out_dir or work_path(spark, "passes", f"edge_lists-{input_tag(data_dir)}")
     (
         edges(spark, data_dir)
         .repartition(*GRAPH)
@@ -127,19 +128,9 @@ def match_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _versions(spark, data_dir).filter(F.col("versions") > 1).select("matchid", "versions", "rows")
 
 
-def match_win_labels(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
-) -> DataFrame:
-    """Win label per team and match; a draw is a home win. Matches with
-    conflicting results are written to a quarantine table instead."""
+def win_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win label per team of every match without conflicting results (lazy)."""
     versions = _versions(spark, data_dir)
-    out = quarantine_dir or work_path(spark, "passes", "conflicting_matches")
-    (
-        versions.filter(F.col("versions") > 1)
-        .select("matchid", "versions", "rows", F.lit("conflicting results").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(out)
-    )
     away_won = F.col("result.awayscore") > F.col("result.homescore")
     sides = F.array(
         F.struct(F.col("result.hometeam").alias("teamid"), F.lit(True).alias("is_home"),
@@ -159,6 +150,21 @@ def match_win_labels(
     )
 
 
+def match_win_labels(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Win label per team and match; a draw is a home win. Matches with
+    conflicting results are written to a quarantine table instead."""
+    out = quarantine_dir or work_path(spark, "passes", "conflicting_matches")
+    (
+        _versions(spark, data_dir).filter(F.col("versions") > 1)
+        .select("matchid", "versions", "rows", F.lit("conflicting results").alias("reason"))
+        .write.mode("overwrite")
+        .parquet(out)
+    )
+    return win_labels(spark, data_dir)
+
+
 def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per labelled graph: centralization, total degree,
     reciprocity and the win label (lazy; see :func:`team_network_features`)."""
@@ -168,7 +174,7 @@ def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
         *GRAPH, F.col("strength_sum").alias("totaldegree")
     )
     recip = graph.reciprocity(edges(spark, data_dir), GRAPH)
-    labels = match_win_labels(spark, data_dir).select(*GRAPH, "win")
+    labels = win_labels(spark, data_dir).select(*GRAPH, "win")
     return (
         cent.join(summary, GRAPH)
         .join(recip, GRAPH)
@@ -299,7 +305,7 @@ def win_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_win_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear probability model of win on team alone (Gaussian GLM)."""
-    labels = checkpointed(spark, match_win_labels(spark, data_dir))
+    labels = checkpointed(spark, win_labels(spark, data_dir))
     fit = fit_ols(design(labels, [], "win", factor="teamid"))
     rows = [
         (t, safe_float(e), safe_float(s), safe_float(tv), safe_float(p), safe_float(math.exp(e)))

@@ -76,3 +76,11 @@ def checkpointed(spark: SparkSession, df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_path(spark, "checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def input_tag(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep outputs of different
+    inputs apart in the shared folder."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
