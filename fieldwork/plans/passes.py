@@ -25,7 +25,6 @@ from fieldwork.sources.tables import read_table
 GRAPH = ["matchid", "teamid"]
 RESULT = ["hometeam", "awayteam", "homescore", "awayscore"]
 NETWORK = ["incentr", "outcentr", "totcentr", "totaldegree", "reciprocity"]
-CHI2_95_1DF = 3.841459
 
 
 def kept_passes(spark: SparkSession, data_dir: str) -> DataFrame:
