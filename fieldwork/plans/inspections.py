@@ -227,6 +227,33 @@ def borough_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cuisine_score_report(spark: SparkSession, data_dir: str, more_than: int = 0) -> DataFrame:
+    """Mean latest score and restaurant count per cuisine, ascending.
+
+    A restaurant takes the greatest cuisine code among its distinct scored
+    rows on its latest scored date; codes absent from the cuisine table keep
+    a null description, restaurants without a code are left out.
+    """
+    scored = distinct_extract(spark, data_dir).filter(F.col("score").isNotNull())
+    per_day = scored.groupBy(*INSPECTION).agg(
+        F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n_rows"),
+        F.max("cuisinecode").alias("cuisinecode"),
+    )
+    best = F.max_by(F.struct("score_sum", "n_rows", "cuisinecode"), F.col("inspdate"))
+    latest = per_day.groupBy("camis").agg(best.alias("b")).select(
+        (F.col("b.score_sum") / F.col("b.n_rows")).alias("score"), F.col("b.cuisinecode").alias("cuisinecode")
+    ).filter(F.col("cuisinecode").isNotNull())
+    cuisine = read_table(spark, data_dir, "cuisine")
+    return (
+        latest.groupBy("cuisinecode")
+        .agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("restaurants"))
+        .filter(F.col("restaurants") > more_than)
+        .join(cuisine, "cuisinecode", "left")
+        .select("cuisinecode", "codedesc", "mean_score", "restaurants")
+        .orderBy("mean_score", "cuisinecode")
+    )
+
+
 def zip_score_history(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """Zip code report where a restaurant counts with the unweighted mean of
     all its inspection scores instead of its latest one."""

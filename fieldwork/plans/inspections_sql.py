@@ -164,3 +164,18 @@ p AS (
 SELECT cuisinecode, violcode, n::BIGINT AS n, n / sum(n) OVER (PARTITION BY cuisinecode) AS share
 FROM p
 """
+
+CUISINE_SCORE_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM webextract WHERE score IS NOT NULL),
+mx AS (SELECT camis, max(inspdate) AS latest_date FROM s GROUP BY camis),
+latest AS (
+  SELECT s.camis, avg(s.score) AS score, max(s.cuisinecode) AS cuisinecode
+  FROM s JOIN mx ON s.camis = mx.camis AND s.inspdate = mx.latest_date
+  GROUP BY s.camis
+)
+SELECT l.cuisinecode, c.codedesc, avg(l.score) AS mean_score, count(*)::BIGINT AS restaurants
+FROM latest l LEFT JOIN cuisine c ON c.cuisinecode = l.cuisinecode
+WHERE l.cuisinecode IS NOT NULL
+GROUP BY l.cuisinecode, c.codedesc
+ORDER BY mean_score, l.cuisinecode
+"""

@@ -195,6 +195,16 @@ def _model_rows(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFram
     return checkpointed(spark, rows)
 
 
+def team_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team across its labelled matches: matches, win rate and the mean
+    of each network measure (null measures are skipped by the means)."""
+    return network_features(spark, data_dir).groupBy("teamid").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("win").alias("win_rate"),
+        *[F.avg(c).alias(f"mean_{c}") for c in NETWORK],
+    )
+
+
 # ------------------------------------------------------------ split, logit
 
 

@@ -125,3 +125,20 @@ FROM central c
 JOIN recip r ON r.matchid = c.matchid AND r.teamid = c.teamid
 JOIN labels l ON l.matchid = c.matchid AND l.teamid = c.teamid
 """
+
+TEAM_NETWORK_SUMMARY_SQL = f"""
+WITH {_EDGES}, {_LABELS}, {_CENTRAL},
+f AS (
+  SELECT c.matchid, c.teamid, c.incentr, c.outcentr, c.totcentr,
+         (SELECT sum(total_strength) FROM strength s
+          WHERE s.matchid = c.matchid AND s.teamid = c.teamid) AS totaldegree,
+         r.reciprocity, l.win
+  FROM central c
+  JOIN recip r ON r.matchid = c.matchid AND r.teamid = c.teamid
+  JOIN labels l ON l.matchid = c.matchid AND l.teamid = c.teamid
+)
+SELECT teamid, count(*)::BIGINT AS matches, avg(win) AS win_rate, avg(incentr) AS mean_incentr,
+       avg(outcentr) AS mean_outcentr, avg(totcentr) AS mean_totcentr,
+       avg(totaldegree) AS mean_totaldegree, avg(reciprocity) AS mean_reciprocity
+FROM f GROUP BY teamid
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.cuisine_violation_rate, sql.CUISINE_VIOLATION_RATE_SQL),
     (q.cuisine_violation_lift, sql.CUISINE_VIOLATION_LIFT_SQL),
     (q.cuisine_conditional_frequency, sql.CUISINE_CONDITIONAL_FREQUENCY_SQL),
+    (q.cuisine_score_report, sql.CUISINE_SCORE_REPORT_SQL),
 ]
 
 

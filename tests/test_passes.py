@@ -20,6 +20,7 @@ CASES = [
     (q.match_result_conflicts, sql.MATCH_RESULT_CONFLICTS_SQL),
     (q.match_win_labels, sql.MATCH_WIN_LABELS_SQL),
     (q.team_network_features, sql.TEAM_NETWORK_FEATURES_SQL),
+    (q.team_network_summary, sql.TEAM_NETWORK_SUMMARY_SQL),
 ]
 
 
