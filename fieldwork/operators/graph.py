@@ -26,6 +26,13 @@ def edge_list(
     )
 
 
+def restrict_to_senders(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only edges whose receiver also sends in the same graph, so the
+    vertices are the senders and passes to receive-only players vanish."""
+    senders = edges.select(*keys, F.col("passer").alias("receiver")).distinct()
+    return edges.join(senders, [*keys, "receiver"], "left_semi")
+
+
 def node_strength(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weighted in-, out- and total degree of every vertex of every graph.
 

@@ -36,8 +36,14 @@ def kept_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edge_list(kept_passes(spark, data_dir), GRAPH, "id_p_adv", "id_p_pen")
+def edges(spark: SparkSession, data_dir: str, vertices: str = "all") -> DataFrame:
+    """Edges of every graph. ``vertices='all'`` keeps every player who passes
+    or receives; ``'senders'`` keeps only players who pass, dropping passes
+    to players who only receive."""
+    if vertices not in ("all", "senders"):
+        raise ValueError("vertices must be 'all' or 'senders'")
+    e = graph.edge_list(kept_passes(spark, data_dir), GRAPH, "id_p_adv", "id_p_pen")
+    return graph.restrict_to_senders(e, GRAPH) if vertices == "senders" else e
 
 
 def _strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,15 @@ def test_golden_centralization(golden, nodes, out):
     assert c.outcentr == pytest.approx(out)
 
 
+def test_golden_senders_only(golden):
+    e = graph.restrict_to_senders(golden, KEYS)
+    s = graph.node_strength(e, KEYS)
+    assert graph.strength_summary(s, KEYS).first().strength_sum == 16
+    c = graph.centralization(s, KEYS).first()
+    assert (c.totcentr, c.incentr, c.outcentr) == pytest.approx((5 / 14, 1 / 2, 1 / 2))
+    assert graph.reciprocity(e, KEYS).first().reciprocity == pytest.approx(1 / 4)
+
+
 def test_golden_reciprocity(golden):
     assert graph.reciprocity(golden, KEYS).first().reciprocity == pytest.approx(2 / 9)
 
