@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.distributions import chi2_upper, t_p_value
 from fieldwork.operators import graph
-from fieldwork.operators.linear import design, fit_glm, fit_ols, safe_float, table
+from fieldwork.operators.linear import aliased, design, fit_glm, fit_ols, safe_float, table, without
 from fieldwork.operators.ordinal import seeded_split
 from fieldwork.operators.profile import profile_intervals
 from fieldwork.session import checkpointed, input_tag, work_path
@@ -289,8 +289,18 @@ def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_confidence_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
     """Profile-likelihood intervals for every coefficient of the full logit."""
     _, d, fit = _full_logit(spark, data_dir)
-    bounds = profile_intervals(spark, d.frame, fit.estimate, fit.std_error, fit.deviance, level)
-    rows = [(t, safe_float(lo), safe_float(hi), "profile") for t, (lo, hi) in zip(fit.terms, bounds)]
+    reduced = without(d, aliased(d))
+    kept = ["intercept", *reduced.terms]
+    by_term = dict(zip(fit.terms, zip(fit.estimate, fit.std_error)))
+    bounds = profile_intervals(
+        spark, reduced.frame, [by_term[t][0] for t in kept], [by_term[t][1] for t in kept],
+        fit.deviance, level,
+    )
+    found = dict(zip(kept, bounds))
+    rows = [
+        (t, safe_float(found.get(t, (None, None))[0]), safe_float(found.get(t, (None, None))[1]), "profile")
+        for t in fit.terms
+    ]
     return table(spark, rows, "term string, lower double, upper double, method string")
 
 
@@ -323,7 +333,8 @@ def team_win_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = checkpointed(spark, win_labels(spark, data_dir))
     fit = fit_ols(design(labels, [], "win", factor="teamid"))
     rows = [
-        (t, safe_float(e), safe_float(s), safe_float(tv), safe_float(p), safe_float(math.exp(e)))
+        (t, safe_float(e), safe_float(s), safe_float(tv), safe_float(p),
+         safe_float(math.exp(e)) if e is not None else None)
         for t, e, s, tv, p in zip(fit.terms, fit.estimate, fit.std_error, fit.t_value, fit.p_value)
     ]
     return table(

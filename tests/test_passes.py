@@ -181,3 +181,18 @@ def test_win_confidence_intervals_rows(spark, sf001):
         assert r.method == "profile"
         if r.lower is not None and r.upper is not None:
             assert r.lower < r.upper
+
+
+def test_aliased_terms_get_nulls(spark):
+    from fieldwork.operators.linear import design, fit_glm, fit_ols
+
+    # Made-up rows: x2 is exactly twice x1.
+    rows = [(float(i % 7), 2.0 * (i % 7), float(i % 5), int((i * 37) % 3 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, x3 double, y int")
+    d = design(df, ["x1", "x2", "x3"], "y")
+    ols = fit_ols(d)
+    assert ols.terms == ["intercept", "x1", "x2", "x3"]
+    assert ols.estimate[2] is None and ols.std_error[2] is None
+    assert ols.estimate[1] is not None
+    glm = fit_glm(d, "binomial")
+    assert glm.estimate[2] is None and glm.rank == 3
