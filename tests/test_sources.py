@@ -46,3 +46,20 @@ def test_describe_table_lists_types_and_rows(spark, sf0001):
     types = {r.column_name: r.data_type for r in rows}
     assert types["categories"] == "array<string>" and types["review_count"] == "bigint"
     assert {r.rows for r in rows} == {read_table(spark, sf0001, "venues").count()}
+
+
+def test_json_lines_round_trip_with_broken_line(spark, sf0001, scratch):
+    from fieldwork.sources.tables import VENUES
+    from fieldwork.sources.text import read_json_lines
+
+    venues = read_table(spark, sf0001, "venues")
+    src = os.path.join(scratch, "venues_json")
+    venues.write.option("compression", "gzip").json(src)
+    # A made-up damaged record next to the real ones.
+    with open(os.path.join(src, "part-broken.json"), "w") as fh:
+        fh.write('{"business_id": "broken", "stars": \n')
+    quarantine = os.path.join(scratch, "json_quarantine")
+    back = read_json_lines(spark, src, VENUES, quarantine, partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.exceptAll(venues).count() == 0 and venues.exceptAll(back).count() == 0
+    assert spark.read.parquet(quarantine).count() == 1
