@@ -303,35 +303,42 @@ def star_rolling_mean(
 # ------------------------------------------------------------ extensions
 
 
-def _fold_ridge_oof(spark: SparkSession, rows: DataFrame, alpha: float, out: str) -> DataFrame:
-    """Out-of-fold ridge predictions: per fold, weights from all other folds."""
+def _fold_ridge(spark: SparkSession, rows: DataFrame, alpha: float, out: str) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold and full-data ridge predictions from one pass of per-fold
+    statistics: fold f uses the total minus fold f, the full fit the total."""
     vocab = ridge.vocabulary(rows)
     per_fold = ridge.ridge_stats(rows, vocab, label="stars", group="fold")
     all_stats = ridge.total(per_fold)
-    weights, intercepts = [], []
-    for fold, s in per_fold.items():
-        b, w = ridge.solve(all_stats - s, alpha)
-        intercepts.append((fold, b))
-        weights += [(fold, name, float(x)) for name, x in zip(vocab, w)]
-    wt = spark.createDataFrame(weights, "fold long, _f string, _w double")
-    it = spark.createDataFrame(intercepts, "fold long, _b double")
-    # Folds x vocabulary rows: bounded by the vocabulary cap.
-    contrib = (
-        rows.select(ID, "fold", F.explode("features").alias("_f", "_x"))
-        .join(F.broadcast(wt), ["fold", "_f"])
-        .groupBy(ID)
-        .agg(F.sum(F.col("_x") * F.col("_w")).alias("_s"))
-    )
-    return (
-        rows.select(ID, "fold")
-        .join(F.broadcast(it), "fold")
-        .join(contrib, ID, "left")
-        .select(ID, (F.col("_b") + F.coalesce(F.col("_s"), F.lit(0.0))).alias(out))
-    )
+    fits = {fold: ridge.solve(all_stats - s, alpha) for fold, s in per_fold.items()}
+    fits[-1] = ridge.solve(all_stats, alpha)
+    weights = [(fold, name, float(x)) for fold, (_, w) in fits.items() for name, x in zip(vocab, w)]
+    wt = spark.createDataFrame(weights, "_fit long, _f string, _w double")
+    it = spark.createDataFrame([(fold, float(b)) for fold, (b, _) in fits.items()], "_fit long, _b double")
+    # (folds + 1) x vocabulary rows: bounded by the vocabulary cap.
+
+    def score(fit_col: F.Column) -> DataFrame:
+        keyed = rows.select(ID, fit_col.alias("_fit"), "features")
+        contrib = (
+            keyed.select(ID, "_fit", F.explode("features").alias("_f", "_x"))
+            .join(F.broadcast(wt), ["_fit", "_f"])
+            .groupBy(ID)
+            .agg(F.sum(F.col("_x") * F.col("_w")).alias("_s"))
+        )
+        return (
+            keyed.select(ID, "_fit")
+            .join(F.broadcast(it), "_fit")
+            .join(contrib, ID, "left")
+            .select(ID, (F.col("_b") + F.coalesce(F.col("_s"), F.lit(0.0))).alias(out))
+        )
 
+    return score(F.col("fold")), score(F.lit(-1).cast("long"))
 
-def _out_of_fold(spark: SparkSession, v: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Out-of-fold predictions of the four base models (knn falls back to city)."""
+
+def _base_predictions(
+    spark: SparkSession, v: DataFrame, folds: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold and full-data predictions of the four base models; each
+    statistic is computed once and serves both (knn falls back to city)."""
     v = checkpointed(
         spark, v.withColumn("fold", F.pmod(seeded_key(seed, ID), F.lit(folds)).cast("long"))
     )
@@ -339,7 +346,7 @@ def _out_of_fold(spark: SparkSession, v: DataFrame, folds: int, seed: int) -> Da
     per = v.filter(F.col("city").isNotNull()).groupBy("fold", "city").agg(
         F.sum("stars").alias("s"), F.count(F.lit(1)).alias("c")
     )
-    tot = per.groupBy("city").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc"))
+    tot = checkpointed(spark, per.groupBy("city").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc")))
     train = (
         tot.select("city", "ts", "tc", fold_ids)
         .join(per, ["fold", "city"], "left")
@@ -349,39 +356,53 @@ def _out_of_fold(spark: SparkSession, v: DataFrame, folds: int, seed: int) -> Da
         .withColumn("mean", F.col("s") / F.col("c"))
     )
     fallback = train.groupBy("fold").agg(F.avg("mean").alias("fallback"))
-    city = (
+    city_oof = (
         v.select(ID, "fold", "city")
         .join(train.select("fold", "city", "mean"), ["fold", "city"], "left")
         .join(fallback, "fold", "left")
         .select(ID, F.coalesce("mean", "fallback").alias("city_pred"))
     )
-    nn = nearest_neighbours(spark, v, v, LOCATION, 27, ID, ID, "stars", "fold", "fold")
-    knn = labels_by_rank(nn, ID).select(ID, mean_of_first(F.col("labels"), 27).alias("knn_pred"))
-    cat_rows = v.select(ID, "stars", "fold", category_indicator_map(F.col("categories")).alias("features"))
-    cat = _fold_ridge_oof(spark, checkpointed(spark, cat_rows), 1.0, "category_pred")
-    att_rows = _attribute_rows(spark, v).join(v.select(ID, "fold"), ID)
-    att = _fold_ridge_oof(spark, checkpointed(spark, att_rows), 1.0, "attribute_pred")
+    full_means = tot.select("city", (F.col("ts") / F.col("tc")).alias("mean"))
+    full_fallback = full_means.agg(F.avg("mean")).scalar()
+    city_full = v.select(ID, "city").join(full_means, "city", "left").select(
+        ID, F.coalesce(F.col("mean"), full_fallback).alias("city_pred")
+    )
+
+    def knn(blocked: bool) -> DataFrame:
+        block = "fold" if blocked else None
+        nn = nearest_neighbours(spark, v, v, LOCATION, 27, ID, ID, "stars", block, block)
+        return labels_by_rank(nn, ID).select(ID, mean_of_first(F.col("labels"), 27).alias("knn_pred"))
+
+    cat_rows = checkpointed(
+        spark, v.select(ID, "stars", "fold", category_indicator_map(F.col("categories")).alias("features"))
+    )
+    cat_oof, cat_full = _fold_ridge(spark, cat_rows, 1.0, "category_pred")
+    att_rows = checkpointed(spark, _attribute_rows(spark, v).join(v.select(ID, "fold"), ID))
+    att_oof, att_full = _fold_ridge(spark, att_rows, 1.0, "attribute_pred")
+
+    def assemble(city: DataFrame, near: DataFrame, cat: DataFrame, att: DataFrame) -> DataFrame:
+        return (
+            v.select(ID, "stars")
+            .join(city, ID, "left")
+            .join(near, ID, "left")
+            .join(cat, ID, "left")
+            .join(att, ID, "left")
+            .withColumn("knn_pred", F.coalesce("knn_pred", "city_pred"))
+        )
+
     return (
-        v.select(ID, "stars")
-        .join(city, ID, "left")
-        .join(knn, ID, "left")
-        .join(cat, ID, "left")
-        .join(att, ID, "left")
-        .withColumn("knn_pred", F.coalesce("knn_pred", "city_pred"))
+        assemble(city_oof, knn(True), cat_oof, att_oof),
+        assemble(city_full, knn(False), cat_full, att_full),
     )
 
 
 def stacked_star_model(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Linear blend of the four base models, trained on their out-of-fold
     predictions and applied to their full-data predictions."""
-    v = venues(spark, data_dir)
     cols = [f"{m}_pred" for m in MODELS]
-    oof = checkpointed(spark, _out_of_fold(spark, v, folds, seed))
-    blender = fit_ols(design(oof, cols, "stars"))
-    full = venue_model_features(spark, data_dir).withColumn(
-        "knn_pred", F.coalesce("knn_pred", "city_pred")
-    )
-    coef = dict(zip(blender.terms, blender.estimate))
+    oof, full = _base_predictions(spark, venues(spark, data_dir), folds, seed)
+    blender = fit_ols(design(checkpointed(spark, oof), cols, "stars"))
+    coef = {t: (e or 0.0) for t, e in zip(blender.terms, blender.estimate)}
     pred = F.lit(coef["intercept"]) + sum(F.lit(coef[c]) * F.col(c) for c in cols)
     return full.select(ID, pred.alias("prediction"))
 

@@ -195,3 +195,16 @@ def test_extension_models_cover_every_venue(spark, sf001):
         out = job(spark, sf001)
         assert out.count() == n
         assert out.filter(F.col("prediction").isNotNull()).count() > 0
+
+
+def test_stacked_full_predictions_use_the_base_models(spark, sf001):
+    oof, full = q._base_predictions(spark, q.venues(spark, sf001), 5, 42)
+    feats = {r.business_id: r for r in q.venue_model_features(spark, sf001).collect()}
+    for r in full.collect():
+        f = feats[r.business_id]
+        assert r.city_pred == pytest.approx(f.city_pred)
+        assert r.category_pred == pytest.approx(f.category_pred, abs=1e-8)
+        assert r.attribute_pred == pytest.approx(f.attribute_pred, abs=1e-8)
+        assert r.knn_pred == pytest.approx(f.knn_pred if f.knn_pred is not None else f.city_pred)
+    assert oof.count() == full.count() == len(feats)
+    assert q.stacked_star_model(spark, sf001).filter(F.col("prediction").isNull()).count() == 0
