@@ -255,12 +255,13 @@ FULL_TERMS = NETWORK
 def _full_logit(spark: SparkSession, data_dir: str):
     rows = _model_rows(spark, data_dir, FULL_TERMS + ["teamid", "win"])
     d = design(rows, FULL_TERMS, "win", factor="teamid")
-    return rows, d, fit_glm(d, "binomial")
+    drop = aliased(d)
+    return rows, d, fit_glm(d, "binomial", drop=drop), drop
 
 
 def win_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient table of the full logit of win on network measures and team."""
-    _, _, fit = _full_logit(spark, data_dir)
+    _, _, fit, _ = _full_logit(spark, data_dir)
     rows = [
         (t, safe_float(e), safe_float(s), safe_float(z), safe_float(p))
         for t, e, s, z, p in zip(fit.terms, fit.estimate, fit.std_error, fit.stat, fit.p_value)
@@ -269,7 +270,7 @@ def win_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fit = _full_logit(spark, data_dir)
+    _, _, fit, _ = _full_logit(spark, data_dir)
     k = fit.rank
     row = (fit.n, fit.null_deviance, fit.deviance, fit.n - 1, fit.n - k, fit.deviance + 2 * k)
     return table(
@@ -280,7 +281,7 @@ def win_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fit = _full_logit(spark, data_dir)
+    _, _, fit, _ = _full_logit(spark, data_dir)
     rows = [(t, safe_float(math.exp(e)) if e is not None else None)
             for t, e in zip(fit.terms, fit.estimate)]
     return table(spark, rows, "term string, exp_estimate double")
@@ -288,8 +289,8 @@ def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_confidence_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
     """Profile-likelihood intervals for every coefficient of the full logit."""
-    _, d, fit = _full_logit(spark, data_dir)
-    reduced = without(d, aliased(d))
+    _, d, fit, drop = _full_logit(spark, data_dir)
+    reduced = without(d, drop)
     kept = ["intercept", *reduced.terms]
     by_term = dict(zip(fit.terms, zip(fit.estimate, fit.std_error)))
     bounds = profile_intervals(
@@ -309,13 +310,19 @@ def win_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     as one term, chi-square test on each drop in deviance."""
     rows_df = _model_rows(spark, data_dir, FULL_TERMS + ["teamid", "win"])
     order = [*FULL_TERMS, "teamid"]
-    full = fit_glm(design(rows_df, FULL_TERMS, "win", factor="teamid"), "binomial")
+    full_design = design(rows_df, FULL_TERMS, "win", factor="teamid")
+    # Terms enter in design order, so a prefix model's aliased columns are
+    # the full design's aliased columns among its own.
+    full_drop = aliased(full_design)
+    full = fit_glm(full_design, "binomial", drop=full_drop)
     out = [(1, "NULL", None, None, full.df_null, full.null_deviance, None)]
     prev_dev, prev_df = full.null_deviance, full.df_null
     for i, term in enumerate(order, start=1):
         numeric = [t for t in order[:i] if t != "teamid"]
         factor = "teamid" if "teamid" in order[:i] else None
-        fit = full if i == len(order) else fit_glm(design(rows_df, numeric, "win", factor=factor))
+        fit = full if i == len(order) else fit_glm(
+            design(rows_df, numeric, "win", factor=factor), drop=[j for j in full_drop if j < len(numeric)]
+        )
         df = prev_df - fit.df_residual
         drop = prev_dev - fit.deviance
         p = chi2_upper(drop, df) if df > 0 else None
