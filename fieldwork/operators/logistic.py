@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.operators.relational import sum_arrays
 from fieldwork.session import checkpointed
 
 
@@ -44,7 +45,7 @@ def _stats_fn(features: list[str], label: str, block: str | None, models: list[t
                 xm = x[mask]
                 y = (labels[mask] == positive).astype(float)
                 eta = xm @ betas[model_id]
-                prob = 1.0 / (1.0 + np.exp(-eta))
+                prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
                 w = prob * (1.0 - prob)
                 grad = c * (xm.T @ (prob - y))
                 hess = c * (xm.T * w) @ xm
@@ -79,15 +80,9 @@ def fit_logistic_models(
     for _ in range(max_iter):
         fn = _stats_fn(features, label, block, list(models), betas, c)
         partial = data.mapInPandas(fn, schema="model int, stats array<double>")
-        summed = (
-            partial.select("model", F.posexplode("stats").alias("i", "v"))
-            .groupBy("model", "i")
-            .agg(F.sum("v").alias("v"))
-            .collect()
-        )
         stats = {m[0]: np.zeros(p + p * p + 1) for m in models}
-        for r in summed:
-            stats[r.model][r.i] = r.v
+        for r in sum_arrays(partial, "model", "stats").collect():
+            stats[r.model] = np.asarray(r.stats)
         biggest = 0.0
         for model_id, vec in stats.items():
             beta = betas[model_id]

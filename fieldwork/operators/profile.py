@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.distributions import chi2_upper
+from fieldwork.operators.relational import sum_arrays
 from fieldwork.session import checkpointed
 
 
@@ -56,11 +57,11 @@ def _pass_fn(betas: np.ndarray):
             y = pdf["y"].to_numpy(dtype=float)
             for i in range(c):
                 eta = x @ betas[i]
-                mu = np.clip(1 / (1 + np.exp(-eta)), 1e-300, 1 - 1e-16)
+                mu = 0.5 * (1.0 + np.tanh(0.5 * eta))
                 w = mu * (1 - mu)
                 grad = x.T @ (y - mu)
                 hess = (x.T * w) @ x
-                dev = -2.0 * float(np.sum(y * np.log(mu) + (1 - y) * np.log1p(-mu)))
+                dev = 2.0 * float(np.sum(np.logaddexp(0.0, eta) - y * eta))
                 acc[i] += np.concatenate([grad, hess.ravel(), [dev]])
         yield pd.DataFrame({"config": list(range(c)), "stats": [a.tolist() for a in acc]})
 
@@ -69,16 +70,10 @@ def _pass_fn(betas: np.ndarray):
 
 def _pass(data: DataFrame, betas: np.ndarray) -> np.ndarray:
     c, p = betas.shape
-    summed = (
-        data.mapInPandas(_pass_fn(betas), schema="config int, stats array<double>")
-        .select("config", F.posexplode("stats").alias("i", "v"))
-        .groupBy("config", "i")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
+    partial = data.mapInPandas(_pass_fn(betas), schema="config int, stats array<double>")
     out = np.zeros((c, p + p * p + 1))
-    for r in summed:
-        out[r.config, r.i] = r.v
+    for r in sum_arrays(partial, "config", "stats").collect():
+        out[r.config] = r.stats
     return out
 
 

@@ -69,3 +69,19 @@ def with_lift(pairs: DataFrame, group: str, item: str, count_col: str) -> DataFr
     return pairs.withColumn(
         "lift", (F.col(count_col) / n_group) / (n_item / n_total)
     )
+
+
+def sum_arrays(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Element-wise sum of equal-length ``double`` arrays per ``key``.
+
+    Used to add up per-task partial statistics (gradients, Hessians, Gram
+    matrices): each key gathers one array per task, which higher-order
+    functions fold into one, so a single row per key leaves the executors.
+    """
+    return df.groupBy(key).agg(
+        F.aggregate(
+            F.collect_list(col),
+            F.lit(None).cast("array<double>"),
+            lambda acc, x: F.when(acc.isNull(), x).otherwise(F.zip_with(acc, x, lambda a, b: a + b)),
+        ).alias(col)
+    )

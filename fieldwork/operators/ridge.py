@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.operators.relational import sum_arrays
+
 MAX_FEATURES = 4096
 
 
@@ -104,16 +106,9 @@ def ridge_stats(
     partial = rows.select(*cols).mapInPandas(
         _stats_fn(vocab, label, features, group), schema="g long, stats array<double>"
     )
-    summed = (
-        partial.select("g", F.posexplode("stats").alias("i", "v"))
-        .groupBy("g", "i")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    size = 3 + 2 * p + p * p
-    vecs: dict[int, np.ndarray] = {}
-    for r in summed:
-        vecs.setdefault(int(r.g), np.zeros(size))[r.i] = r.v
+    vecs: dict[int, np.ndarray] = {
+        int(r.g): np.asarray(r.stats) for r in sum_arrays(partial, "g", "stats").collect()
+    }
     out = {}
     for g, v in vecs.items():
         out[g] = RidgeStats(
