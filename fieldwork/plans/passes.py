@@ -9,14 +9,21 @@ graphs in one plan.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.distributions import chi2_upper, t_p_value
 from fieldwork.operators import graph
-from fieldwork.operators.linear import aliased, design, fit_glm, fit_ols, safe_float, table, without
+from fieldwork.operators.linear import (
+    aliased,
+    design,
+    fit_glm,
+    fit_ols,
+    safe_exp,
+    safe_float,
+    table,
+    without,
+)
 from fieldwork.operators.ordinal import seeded_split
 from fieldwork.operators.profile import profile_intervals
 from fieldwork.session import checkpointed, input_tag, work_path
@@ -282,8 +289,7 @@ def win_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, fit, _ = _full_logit(spark, data_dir)
-    rows = [(t, safe_float(math.exp(e)) if e is not None else None)
-            for t, e in zip(fit.terms, fit.estimate)]
+    rows = [(t, safe_exp(e)) for t, e in zip(fit.terms, fit.estimate)]
     return table(spark, rows, "term string, exp_estimate double")
 
 
@@ -340,8 +346,7 @@ def team_win_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = checkpointed(spark, win_labels(spark, data_dir))
     fit = fit_ols(design(labels, [], "win", factor="teamid"))
     rows = [
-        (t, safe_float(e), safe_float(s), safe_float(tv), safe_float(p),
-         safe_float(math.exp(e)) if e is not None else None)
+        (t, safe_float(e), safe_float(s), safe_float(tv), safe_float(p), safe_exp(e))
         for t, e, s, tv, p in zip(fit.terms, fit.estimate, fit.std_error, fit.t_value, fit.p_value)
     ]
     return table(
