@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldwork.llm import simhash
+from fieldwork.llm import host_rules, langid, mixing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources at weights 5, 2, 1 takes."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents"), weights=(5, 2, 1), max_epochs=3, budget_share=1.0)
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    part = langid.fold("doc_id", 3)
+    model = langid.train(docs.where(part != 1), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    held_out = F.coalesce(part == 1, F.lit(False)).alias("held_out")
+    return langid.predict(docs.select("doc_id", held_out, "text"), model).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures of every document and the verdict of its own text and its source."""
+    return host_rules.judge(_table(spark, data_dir, "documents"), host_col="source")
