@@ -7,13 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import host_rules, langid, mixing, simhash
+from fieldwork.llm import host_rules, langid, mixing, packing, pii, simhash, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain-text conversion and metadata records of every crawled page."""
+    return warc.derivatives(_table(spark, data_dir, "pages"), key_col="page_id", payload_col="html", uri_col="url")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources at weights 5, 2, 1 takes."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"), weights=(5, 2, 1), max_epochs=3, budget_share=1.0)
@@ -24,7 +33,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
     part = langid.fold("doc_id", 3)
-    model = langid.train(docs.where(part != 1), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = langid.train(docs.where(part != 1), _tokenizer("piece_bpe_32k.model"))
     held_out = F.coalesce(part == 1, F.lit(False)).alias("held_out")
     return langid.predict(docs.select("doc_id", held_out, "text"), model).drop("text")
 
@@ -34,6 +43,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of up to 1,024, next to lexical neighbours."""
+    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), window=1024, end_id=0)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document and the verdict of its own text and its source."""
     return host_rules.judge(_table(spark, data_dir, "documents"), host_col="source")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.scaled_integers("embedding", 1024).alias("vector"))
+    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data spans of every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = pii.detect("text", pii.train(docs))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
