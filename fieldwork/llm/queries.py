@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import host_rules, langid, mixing, packing, pii, simhash, topk, warc
+from fieldwork.llm import host_rules, langid, lm_scores, mixing, packing, pii, simhash, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +59,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    part = langid.fold("doc_id", 7)
+    scores = lm_scores.score(docs, part != 2)
+    return scores.withColumn("held_out", F.coalesce(part == 2, F.lit(False)))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data spans of every document."""
     docs = _table(spark, data_dir, "documents")
