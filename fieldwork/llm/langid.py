@@ -82,30 +82,48 @@ class PieceModel:
         for lang, piece, n in counts:
             table[piece, at[lang]] += n
         self.prob = np.vstack([table / table.sum(axis=0), np.full(len(self.langs), FOREIGN)])
-        self.ids = {p: i for i, p in enumerate(pieces)}
-        self.starts = {p[:i] for p in pieces for i in range(1, len(p) + 1)}
+        # The pieces as a tree: edges are (node, letter) in one sorted array, nodes carry the piece they end.
+        nodes, edges, self.piece_at = {"": 0}, [], [-1]
+        for i, piece in enumerate(pieces):
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    edges.append((nodes[piece[:end - 1]] << 21 | ord(piece[end - 1]), len(nodes)))
+                    nodes[piece[:end]] = len(nodes)
+                    self.piece_at.append(-1)
+            self.piece_at[nodes[piece]] = i
+        edges = np.array(sorted(edges), dtype=np.int64).reshape(-1, 2)
+        self.edges, self.child, self.piece_at = edges[:, 0].copy(), edges[:, 1].copy(), np.array(self.piece_at)
+
+    def spans(self, words: list[str]) -> np.ndarray:
+        """Every piece found in every word: end, word, start and piece, in this order."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        letters = np.frombuffer("".join(["▁" + w for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), lengths)
+        first = np.cumsum(lengths) - lengths
+        at = np.arange(len(letters))
+        here, node, found, covered = at, np.zeros_like(at), [], np.zeros(len(at), dtype=bool)
+        step = 0
+        while len(here) and len(self.edges):
+            wanted = node << 21 | letters[here + step]
+            place = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
+            on = self.edges[place] == wanted
+            here, node, step = here[on], self.child[place[on]], step + 1
+            whole = self.piece_at[node] >= 0
+            if step == 1:
+                covered[here[whole]] = True
+            found.append((here[whole], np.full(whole.sum(), step), self.piece_at[node[whole]]))
+            on = here + step < (first + lengths)[word[here]]
+            here, node = here[on], node[on]
+        bare = at[~covered]
+        found.append((bare, np.ones_like(bare), np.full_like(bare, len(self.prob) - 1)))
+        start, length, piece = (np.concatenate(column) for column in zip(*found))
+        inside = start - first[word[start]]
+        out = np.column_stack([inside + length, word[start], inside, piece])
+        return out[np.argsort(out[:, 0] * len(words) + out[:, 1])]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, all segmentations summed."""
-        ids, starts, foreign = self.ids.get, self.starts, len(self.prob) - 1
-        spans = []
-        for w, word in enumerate(words):
-            word = "▁" + word
-            n = len(word)
-            for a in range(n):
-                single = False
-                for b in range(a + 1, n + 1):
-                    part = word[a:b]
-                    if part not in starts:
-                        break
-                    piece = ids(part)
-                    if piece is not None:
-                        spans.append((b, w, a, piece))
-                        single = single or b == a + 1
-                if not single:
-                    spans.append((a + 1, w, a, foreign))
-        spans = np.array(spans, dtype=np.int64).reshape(-1, 4)
-        spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+        spans = self.spans(words)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         forward = np.zeros((int(lengths.max(initial=0)) + 1, len(words), len(self.langs)))
         forward[0] = 1.0
