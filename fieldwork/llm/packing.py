@@ -8,54 +8,36 @@ to fit and its rest seeds the next window, so windows are full.
 
 from __future__ import annotations
 
+import base64
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: Documents left over per BM25 shard, and distinct words whose ids a task keeps.
-SHARD_DOCS, KEPT_WORDS = 2048, 300_000
+#: Documents left over per BM25 shard.
+SHARD_DOCS = 2048
+#: How the public vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Token ids of whole texts, with the ids of each word between spaces looked up once.
+@lru_cache(maxsize=1)
+def tokenizer(path: str) -> tiktoken.Encoding:
+    """Byte-level BPE from a file of ranks; strings of special tokens are ordinary text."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    The vocabulary's tokens never reach across a single space from one word to
-    the next, so texts whose spaces are all single are put together from words.
-    Strings of special tokens count as ordinary text.
-    """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for word, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.words[word] = np.asarray(e.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        split = []
-        for text in texts:
-            words = text.split(" ")
-            if any([not w or w[0].isspace() for w in words[1:]]):
-                words = [text]
-            else:
-                words[1:] = [" " + w for w in words[1:]]
-            split.append(words)
-        self._learn(list({w for words in split if len(words) > 1 for w in words if w not in self.words}))
-        whole = [words[0] for words in split if len(words) == 1]
-        ids = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4") if len(words) > 1
-                else np.asarray(next(ids).ids, dtype="<u4") for words in split]
+def encode(path: str, text: str | None) -> np.ndarray:
+    """Token ids of a text; none for null."""
+    return np.asarray(tokenizer(path).encode_to_numpy(text or "", disallowed_special=()), dtype=np.uint32)
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -137,7 +119,7 @@ class _Packer:
         self.open, self.filled = [], 0
 
 
-def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int = 0,
+def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
          text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``window`` tokens.
 
@@ -152,13 +134,12 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int =
     cut_schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sketch long, ids binary"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_file)
         for batch in batches:
             for i in range(0, len(batch), 250):
                 rows = []
                 some = batch.iloc[i:i + 250]
-                for doc_id, ids in zip(some["doc_id"], tokenizer.encode([t or "" for t in some["text"]])):
-                    ids = np.append(ids, np.uint32(end_id))
+                for doc_id, text in zip(some["doc_id"], some["text"]):
+                    ids = np.append(encode(ranks_file, text), np.uint32(end_id))
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
                         rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), start, None))

@@ -10,19 +10,20 @@ from tokenizers import Tokenizer
 
 from fieldwork.llm import packing
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+SAME = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def whole_ids(text):
-    tokenizer = Tokenizer.from_file(FILE)
+    tokenizer = Tokenizer.from_file(SAME)
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
-def test_words_give_the_ids_of_whole_texts():
+def test_both_files_give_the_same_ids():
     texts = ["", " ", "a b", "a  b", "a \n b\n c", " lead and trail ", "tab\t x", "it's 12 34,5 é  x   y", "x" * 5000,
              "\U0001f600 \U0001f601", "don 't 'll 've", "a\r\nb c", "l  m  n"]
-    for text, ids in zip(texts, packing.WordTokenizer(FILE).encode(texts)):
-        assert ids.tolist() + [0] == whole_ids(text), repr(text)
+    for text in texts:
+        assert packing.encode(FILE, text).tolist() + [0] == whole_ids(text), repr(text)
 
 
 def test_round_trip(spark):
