@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import host_rules, langid, lm_scores, mixing, packing, pii, simhash, topk, warc
+from fieldwork.llm import host_rules, langid, lm_scores, mixing, packing, pii, repeats, simhash, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +48,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), window=1024, end_id=0)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    cleaned = repeats.without_repeats(_table(spark, data_dir, "documents"), length=100)
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document and the verdict of its own text and its source."""
     return host_rules.judge(_table(spark, data_dir, "documents"), host_col="source")
