@@ -36,6 +36,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest whole-number type that holds them, after a byte that says its width."""
+    small = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([small.itemsize]) + counts.astype(small).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=f"<u{data[0]}", offset=1)
+
+
 class Chunk:
     """Tokens of some documents as numbers into their own word list; 0 ends a document."""
 
@@ -99,16 +109,16 @@ def with_counts(cut: DataFrame, shards: int, work: Workspace) -> DataFrame:
                 for order in (1, 2):
                     keys, _, counts = chunk.grams(order)
                     ends = np.r_[0, np.searchsorted(keys, edges), len(keys)]
-                    yield pd.DataFrame([(row.chunk, order, i, keys[a:b].tobytes(), counts[a:b].tobytes())
+                    yield pd.DataFrame([(row.chunk, order, i, keys[a:b].tobytes(), _packed(counts[a:b]))
                                         for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b],
                                        columns=["chunk", "order", "shard", "keys", "counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(asked["keys"]), dtype="<u8")
         keys, which = np.unique(keys, return_inverse=True)
-        totals = np.bincount(which, np.frombuffer(b"".join(asked["counts"]), dtype="<u4"), minlength=len(keys)).astype("<u8")
+        totals = np.bincount(which, np.concatenate([_unpacked(c) for c in asked["counts"]]), minlength=len(keys)).astype("<u8")
         ends = np.cumsum([0] + [len(k) // 8 for k in asked["keys"]])
-        out = asked[["chunk", "order", "shard"]].assign(totals=[totals[which[a:b]].tobytes() for a, b in zip(ends, ends[1:])])
+        out = asked[["chunk", "order", "shard"]].assign(totals=[_packed(totals[which[a:b]]) for a, b in zip(ends, ends[1:])])
         # How many distinct n-grams the shard knows is said once.
         out["known"] = [int((totals > 0).sum())] + [0] * (len(out) - 1)
         return out
@@ -128,7 +138,7 @@ def _token_counts(row) -> tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]:
     chunk = Chunk(row)
     out = []
     for order in (1, 2):
-        totals = np.frombuffer(b"".join([t["totals"] for t in row.told if t["order"] == order]), dtype="<u8")
+        totals = np.concatenate([_unpacked(t["totals"]) for t in row.told if t["order"] == order])
         out.append(totals[chunk.grams(order)[1]].astype(np.float64))
     first = np.flatnonzero(chunk.ids == 0)[0]
     before = np.r_[out[0][first], out[0][:-1]]
