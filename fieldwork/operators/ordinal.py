@@ -11,18 +11,12 @@ Every step is deterministic, so a lost task recomputes the same numbers.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_RANGE = 1_000_000
-
-
-def _ranges_for(df: DataFrame, rows_per_range: int) -> int:
-    n = df.count()
-    return max(1, math.ceil(n / rows_per_range))
+from fieldwork.session import checkpointed
 
 
 def with_position(
@@ -32,20 +26,22 @@ def with_position(
     name: str = "position",
     total_name: str | None = None,
     ranges: int | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add the 1-based position of each row within ``group`` under ``order``.
 
     ``order`` must make rows unique (end it with an id). ``total_name`` adds
     the group's row count. ``ranges`` fixes the number of range partitions;
-    by default there is one per ``rows_per_range`` rows.
+    by default Spark's number of shuffle partitions decides.
+
+    The rows are stored with their range number before they are counted and
+    numbered: two separate plans could cut the ranges at different places, and
+    then the offsets would not fit.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     group_cols = list(group)
-    n_ranges = ranges or _ranges_for(df, rows_per_range)
-    ranged = df.repartitionByRange(n_ranges, *[F.col(g) for g in group_cols], *order_cols).withColumn(
-        "_range", F.spark_partition_id()
-    )
+    keys = [*[F.col(g) for g in group_cols], *order_cols]
+    split = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    ranged = checkpointed(df.sparkSession, split.withColumn("_range", F.spark_partition_id()))
     local = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     counts = numbered.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))

@@ -399,7 +399,7 @@ def network_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     long = stats.select("n", F.inline(entries))
     cor = F.least(F.greatest(F.col("cor"), F.lit(-1.0)), F.lit(1.0))
-    t = cor * F.sqrt((F.col("n") - 2) / (1 - cor * cor))
+    t = cor * F.sqrt(F.try_divide(F.col("n") - 2, 1 - cor * cor))
     return long.select(
         "row_var", "col_var", "n", F.col("cor"),
         F.when(F.abs(cor) >= 1, F.lit(0.0)).otherwise(t_p_value(t, F.col("n") - 2)).alias("p_value"),

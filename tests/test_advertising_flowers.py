@@ -199,3 +199,15 @@ def test_k_sweep_has_one_best(spark, sf0001):
     assert sorted(r.k for r in rows) == list(range(1, 7))
     best = [r for r in rows if r.best]
     assert len(best) == 1 and best[0].mean_accuracy == max(r.mean_accuracy for r in rows)
+
+
+def test_positions_of_many_rows_in_many_ranges(spark):
+    n = 1_200_000
+    rows = spark.range(n).select(((F.col("id") * 7919) % n).alias("id"), F.rand(1).alias("extra"))
+    placed = with_position(rows, ["id"])
+    got = placed.agg(F.count_distinct("position"), F.max("position"), F.sum((F.col("position") != F.col("id") + 1).cast("int")),
+                     F.count("extra")).first()
+    assert tuple(got) == (n, n, 0, n)
+    folds = contiguous_folds(rows, ["id"], 10).groupBy("fold").count().collect()
+    assert {r["count"] for r in folds} == {n // 10} and len(folds) == 10
+    assert seeded_split(rows, ["id"], 42, 0.25).where("is_drawn").count() == n // 4
