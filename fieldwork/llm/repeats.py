@@ -31,7 +31,7 @@ from fieldwork.llm.workspace import Workspace
 
 ANCHOR = 32
 #: Bytes of text in a batch and suffixes in a shard, about.
-BATCH_BYTES, SHARD_SUFFIXES = 4_000_000, 500_000
+BATCH_BYTES, SHARD_SUFFIXES = 2_000_000, 500_000
 FRESH, SEEN, PARTLY = 0, 1, 2
 _U = np.uint64
 _BASE, _INVERSE = _U(0x9E3779B97F4A7C15), _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -84,7 +84,8 @@ class Batch:
         new = np.r_[True, (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1] + 1)][:len(string)]
         first, anchor = string[new], anchor[new]
         last = string[np.r_[np.flatnonzero(new)[1:], len(string)].astype(np.int64) - 1] if len(string) else string
-        return first, last, self.hashes(anchor, anchor + ANCHOR), self.hashes(first, last + self.length)
+        # Anchors have small hashes, being the least of many; mixed again they spread evenly over the shards.
+        return first, last, _mix(self.hashes(anchor, anchor + ANCHOR) + _U(1)), self.hashes(first, last + self.length)
 
     def strings(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place and hash of every string of some contexts."""
