@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators.relational import sum_arrays
+from fieldwork.operators.relational import STATISTICS, statistic_rows, sum_statistics
 from fieldwork.session import checkpointed
 
 
@@ -51,9 +51,7 @@ def _stats_fn(features: list[str], label: str, block: str | None, models: list[t
                 hess = c * (xm.T * w) @ xm
                 loss = c * float(np.sum(np.logaddexp(0.0, eta) - y * eta))
                 acc[model_id] += np.concatenate([grad, hess.ravel(), [loss]])
-        yield pd.DataFrame(
-            {"model": list(acc.keys()), "stats": [v.tolist() for v in acc.values()]}
-        )
+        yield statistic_rows(acc)
 
     return fn
 
@@ -79,10 +77,8 @@ def fit_logistic_models(
     penalty[0, 0] = 0.0
     for _ in range(max_iter):
         fn = _stats_fn(features, label, block, list(models), betas, c)
-        partial = data.mapInPandas(fn, schema="model int, stats array<double>")
-        stats = {m[0]: np.zeros(p + p * p + 1) for m in models}
-        for r in sum_arrays(partial, "model", "stats").collect():
-            stats[r.model] = np.asarray(r.stats)
+        size = p + p * p + 1
+        stats = {m[0]: np.zeros(size) for m in models} | sum_statistics(data.mapInPandas(fn, STATISTICS), size)
         biggest = 0.0
         for model_id, vec in stats.items():
             beta = betas[model_id]

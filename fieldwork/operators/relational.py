@@ -7,8 +7,10 @@ key that holds a large share of the rows from landing whole on one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,17 +73,29 @@ def with_lift(pairs: DataFrame, group: str, item: str, count_col: str) -> DataFr
     )
 
 
-def sum_arrays(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Element-wise sum of equal-length ``double`` arrays per ``key``.
+STATISTICS = "key int, pos int, value double"
 
-    Used to add up per-task partial statistics (gradients, Hessians, Gram
-    matrices): each key gathers one array per task, which higher-order
-    functions fold into one, so a single row per key leaves the executors.
+
+def statistic_rows(sums: Mapping[int, np.ndarray]) -> pd.DataFrame:
+    """One task's statistics (an array per key) as rows of their non-zero entries."""
+    parts = [(key, np.flatnonzero(values), values) for key, values in sums.items()]
+    return pd.DataFrame({
+        "key": np.concatenate([np.full(len(pos), key, dtype=np.int32) for key, pos, _ in parts] or [np.zeros(0, np.int32)]),
+        "pos": np.concatenate([pos.astype(np.int32) for _, pos, _ in parts] or [np.zeros(0, np.int32)]),
+        "value": np.concatenate([values[pos] for _, pos, values in parts] or [np.zeros(0)]),
+    })
+
+
+def sum_statistics(partial: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """Add up the :func:`statistic_rows` of all tasks to one array of ``size`` per key.
+
+    Every position is summed on its own, so the work spreads over the cluster
+    and no row or task ever holds the arrays of many tasks.
     """
-    return df.groupBy(key).agg(
-        F.aggregate(
-            F.collect_list(col),
-            F.lit(None).cast("array<double>"),
-            lambda acc, x: F.when(acc.isNull(), x).otherwise(F.zip_with(acc, x, lambda a, b: a + b)),
-        ).alias(col)
-    )
+    summed = partial.groupBy("key", "pos").agg(F.sum("value").alias("value")).toArrow()
+    keys, pos, values = (summed.column(c).to_numpy() for c in ("key", "pos", "value"))
+    out = {}
+    for key in np.unique(keys):
+        out[int(key)] = np.zeros(size)
+        out[int(key)][pos[keys == key]] = values[keys == key]
+    return out

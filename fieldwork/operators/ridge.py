@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators.relational import sum_arrays
+from fieldwork.operators.relational import STATISTICS, statistic_rows, sum_statistics
 
 MAX_FEATURES = 4096
 
@@ -88,8 +88,7 @@ def _stats_fn(vocab: list[str], label: str, features: str, group: str | None):
                 )
                 key = int(g)
                 acc[key] = acc.get(key, np.zeros(size)) + vec
-        if acc:
-            yield pd.DataFrame({"g": list(acc.keys()), "stats": [v.tolist() for v in acc.values()]})
+        yield statistic_rows(acc)
 
     return fn
 
@@ -103,14 +102,9 @@ def ridge_stats(
     vocab = list(vocab)
     p = len(vocab)
     cols = [label, features] + ([group] if group else [])
-    partial = rows.select(*cols).mapInPandas(
-        _stats_fn(vocab, label, features, group), schema="g long, stats array<double>"
-    )
-    vecs: dict[int, np.ndarray] = {
-        int(r.g): np.asarray(r.stats) for r in sum_arrays(partial, "g", "stats").collect()
-    }
+    partial = rows.select(*cols).mapInPandas(_stats_fn(vocab, label, features, group), STATISTICS)
     out = {}
-    for g, v in vecs.items():
+    for g, v in sum_statistics(partial, 3 + 2 * p + p * p).items():
         out[g] = RidgeStats(
             vocab, v[0], v[1], v[2], v[3:3 + p], v[3 + p:3 + 2 * p],
             v[3 + 2 * p:].reshape(p, p),

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.operators.linear import design, fit_ols, safe_float, table
+from fieldwork.operators.linear import aliased, design, fit_ols, safe_float, table, without
 from fieldwork.operators.ordinal import contiguous_folds, seeded_split
 from fieldwork.session import checkpointed
 from fieldwork.sources.tables import read_table
@@ -51,8 +51,10 @@ def advertising_holdout_errors(spark: SparkSession, data_dir: str, seed: int = 4
     split = checkpointed(
         spark, seeded_split(complete_rows(spark, data_dir), ["id"], seed, 0.25, flag="is_test")
     )
-    fit = fit_ols(design(split.filter(~F.col("is_test")), FEATURES, LABEL))
-    scored = fit.model.transform(design(split.filter("is_test"), FEATURES, LABEL).frame)
+    train = design(split.filter(~F.col("is_test")), FEATURES, LABEL)
+    drop = aliased(train)
+    fit = fit_ols(train, drop=drop)
+    scored = fit.model.transform(without(design(split.filter("is_test"), FEATURES, LABEL), drop).frame)
     e = F.col("label") - F.col("prediction")
     errors = scored.agg(F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"))
     counts = split.agg(

@@ -65,20 +65,23 @@ def pass_edge_lists(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Dynamic partition overwrite replaces exactly the graphs being written, so
     a rerun overwrites those graphs' partitions and leaves the others alone.
+    Only the graphs of the current input are returned.
     The default folder is specific to the input folder.
     """
     out = out_dir or work_path(spark, "passes", f"edge_lists-{input_tag(data_dir)}")
+    current = checkpointed(spark, edges(spark, data_dir))
     (
-        edges(spark, data_dir)
-        .repartition(*GRAPH)
+        current.repartition(*GRAPH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*GRAPH)
         .parquet(out)
     )
-    return spark.read.parquet(out).select(
-        F.col("matchid").cast("string"), F.col("teamid").cast("string"), "passer", "receiver",
-        F.col("weight").cast("bigint"),
+    written = spark.read.schema(current.schema).parquet(out)
+    graphs = current.select(*[F.col(c).alias(f"_{c}") for c in GRAPH]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRAPH]
+    return written.join(graphs, same, "left_semi").select(
+        *GRAPH, "passer", "receiver", F.col("weight").cast("bigint")
     )
 
 
@@ -241,8 +244,9 @@ def win_holdout_logit(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
         spark, seeded_split(feats, GRAPH, seed, 0.5, group=["win"], flag="is_training")
     )
     train = design(split.filter("is_training"), cols, "win")
-    fit = fit_glm(train, "binomial")
-    test = design(split.filter(~F.col("is_training")), cols, "win")
+    drop = aliased(train)
+    fit = fit_glm(train, "binomial", drop=drop)
+    test = without(design(split.filter(~F.col("is_training")), cols, "win"), drop)
     scored = fit.model.transform(test.frame)
     pred = scored.select(
         F.when(F.col("prediction") > 0.5, 1).otherwise(0).alias("predicted"),

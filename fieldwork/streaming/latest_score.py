@@ -27,6 +27,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,13 +63,20 @@ def summarize(state_rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- batch upserts
 
 
-def _ledger(spark: SparkSession, target_dir: str) -> DataFrame | None:
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; other errors are raised."""
     try:
-        return spark.read.parquet(f"{target_dir}/ledger")
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _ledger(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    return _read_if_present(spark, f"{target_dir}/ledger")
+
+
 def applied_days(spark: SparkSession, target_dir: str) -> tuple[set, int]:
     """Days already merged and the latest committed table version."""
     ledger = _ledger(spark, target_dir)
@@ -186,7 +194,7 @@ def stream_latest_scores(
     keyed = source.filter(F.col("score").isNotNull()).select(
         "camis",
         _micros("inspdate").alias("micros"),
-        F.to_json(F.struct(*COLUMNS)).alias("fp"),
+        F.to_json(F.struct(*COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("fp"),
         "score",
     )
     updates = keyed.groupBy("camis").applyInPandasWithState(
@@ -211,9 +219,8 @@ def stream_latest_scores(
 
 def latest_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The result table: each restaurant's row from its most recent batch."""
-    try:
-        updates = spark.read.parquet(f"{out_dir}/updates")
-    except Exception:
+    updates = _read_if_present(spark, f"{out_dir}/updates")
+    if updates is None:
         return spark.createDataFrame([], "camis bigint, latest_date timestamp_ntz, score double, n_rows bigint")
     best = F.max_by(F.struct("latest", "score", "n_rows"), F.col("batch"))
     epoch = F.lit(EPOCH).cast(T.TimestampNTZType())

@@ -174,13 +174,35 @@ def test_profile_bounds_raise_deviance_by_the_quantile(spark):
 
 
 def test_win_confidence_intervals_rows(spark, sf001):
-    rows = q.win_confidence_intervals(spark, sf001).collect()
-    coef = q.win_model_coefficients(spark, sf001).collect()
-    assert {r.term for r in rows} == {r.term for r in coef}
-    for r in rows:
-        assert r.method == "profile"
-        if r.lower is not None and r.upper is not None:
-            assert r.lower < r.upper
+    rows = {r.term: r for r in q.win_confidence_intervals(spark, sf001).collect()}
+    assert set(rows) == {r.term for r in q.win_model_coefficients(spark, sf001).collect()}
+    assert {r.method for r in rows.values()} == {"profile"}
+    # The network measures vary within teams, so both of their bounds exist.
+    for term in q.FULL_TERMS:
+        assert rows[term].lower < rows[term].upper
+    assert abs(rows["incentr"].lower - 12.96) < 0.01 and abs(rows["incentr"].upper - 59.67) < 0.01
+
+
+def test_edge_lists_hold_only_current_graphs(spark, sf001, tmp_path):
+    passes = spark.read.parquet(f"{sf001}/passes.parquet")
+    first, second = [r.matchid for r in passes.select("matchid").distinct().orderBy("matchid").limit(2).collect()]
+    out = str(tmp_path / "edges")
+    for name, matches in (("both", [first, second]), ("one", [second])):
+        folder = str(tmp_path / name)
+        passes.where(F.col("matchid").isin(matches)).write.parquet(f"{folder}/passes.parquet")
+        found = q.pass_edge_lists(spark, folder, out_dir=out)
+        assert {r.matchid for r in found.select("matchid").distinct().collect()} == set(matches)
+
+
+def test_aliased_feature_in_held_out_rows(spark):
+    from fieldwork.operators.linear import aliased, design, fit_ols, without
+
+    # Made-up rows: x2 is twice x1 among the training rows only.
+    train = design(spark.createDataFrame([(float(i), 2.0 * i, 3.0 * i + 1) for i in range(20)], "x1 double, x2 double, y double"), ["x1", "x2"], "y")
+    test = design(spark.createDataFrame([(2.0, 9.0, 7.0)], "x1 double, x2 double, y double"), ["x1", "x2"], "y")
+    drop = aliased(train)
+    scored = fit_ols(train, drop=drop).model.transform(without(test, drop).frame).first()
+    assert drop == [1] and abs(scored.prediction - 7.0) < 1e-6
 
 
 def test_aliased_terms_get_nulls(spark):
