@@ -125,7 +125,11 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(id_col).alias("id"),
         F.monotonically_increasing_id().alias("row"), fingerprint_column(text_col, shingle_words).alias("fp")), "rows")
     groups = near_duplicate_groups(rows.select("id", "fp"), work, "id", max_bits)
-    first = (rows.select("id", "row", "fp").join(groups.select("fp", "root"), "fp")
-             .groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
-             .select("first.row"))
-    return rows.join(work.store(first, "first"), "row", "left_semi").select("doc.*")
+    # Copies are reduced to one line a fingerprint before anything is joined, and the texts meet only
+    # the list of rows that go: it is the shorter one, and while Spark can broadcast it no text is shuffled.
+    prints = (rows.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"), F.count("*").alias("n"))
+              .join(groups.select("fp", "root"), "fp"))
+    leaders = prints.groupBy("root").agg(F.min("first").alias("leader"))
+    shared = prints.join(leaders, "root").where("n > 1 or first.row <> leader.row").select("fp", F.col("leader.row").alias("stays"))
+    surplus = rows.select("row", "fp").join(shared, "fp").where("row <> stays").select("row")
+    return rows.join(work.store(surplus, "surplus"), "row", "left_anti").select("doc.*")
