@@ -1,9 +1,9 @@
 """Predict a label as its group's mean, as a ``pyspark.ml`` Estimator/Model.
 
 Unknown or null groups get the unweighted mean of the group means. The fitted
-state is a table (one row per group), so the model saves it as Parquet next
-to a one-row parameter table; both are written through Spark, so the path
-can be any shared file system the cluster uses.
+state is a table (one row per group), which the model saves as Parquet next
+to the usual metadata. Both classes save and load by themselves or as stages of
+a ``Pipeline``, at any path that Spark can write to.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,7 +27,7 @@ class _GroupMeanParams(Params):
         self._setDefault(groupCol="group", labelCol="label", predictionCol="prediction")
 
 
-class GroupMeanRegressor(Estimator, _GroupMeanParams):
+class GroupMeanRegressor(Estimator, _GroupMeanParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fit the mean label of every group, with the unweighted mean of the
     group means as the fallback for groups it has not seen."""
 
@@ -47,7 +49,7 @@ class GroupMeanRegressor(Estimator, _GroupMeanParams):
         return self._copyValues(model)
 
 
-class GroupMeanModel(Model, _GroupMeanParams):
+class GroupMeanModel(Model, _GroupMeanParams, MLReadable, MLWritable):
     def __init__(self, means: DataFrame | None = None, fallback: float | None = None) -> None:
         super().__init__()
         self.means = means
@@ -63,20 +65,28 @@ class GroupMeanModel(Model, _GroupMeanParams):
             .drop("_g", "_mean")
         )
 
-    def save(self, path: str) -> None:
-        spark = self.means.sparkSession
-        self.means.write.mode("overwrite").parquet(f"{path}/means")
-        params = [(self.getOrDefault("groupCol"), self.getOrDefault("labelCol"),
-                   self.getOrDefault("predictionCol"), self.fallback)]
-        spark.createDataFrame(
-            params, "groupCol string, labelCol string, predictionCol string, fallback double"
-        ).coalesce(1).write.mode("overwrite").json(f"{path}/params")
+    def write(self) -> MLWriter:
+        return _GroupMeanWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "GroupMeanModel":
-        p = spark.read.schema(
-            "groupCol string, labelCol string, predictionCol string, fallback double"
-        ).json(f"{path}/params").first()
-        model = cls(spark.read.parquet(f"{path}/means"), p.fallback)
-        model._set(groupCol=p.groupCol, labelCol=p.labelCol, predictionCol=p.predictionCol)
+    def read(cls) -> MLReader:
+        return _GroupMeanReader()
+
+
+class _GroupMeanWriter(MLWriter):
+    def __init__(self, model: GroupMeanModel) -> None:
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"fallback": self.model.fallback})
+        self.model.means.write.parquet(f"{path}/means")
+
+
+class _GroupMeanReader(MLReader):
+    def load(self, path: str) -> GroupMeanModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = GroupMeanModel(self.sparkSession.read.parquet(f"{path}/means"), metadata["fallback"])
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
         return model

@@ -28,7 +28,7 @@ from fieldwork.operators.group_mean import GroupMeanModel, GroupMeanRegressor
 from fieldwork.operators.knn import labels_by_rank, mean_of_first, nearest_neighbours
 from fieldwork.operators.linear import design, fit_ols
 from fieldwork.operators.ordinal import seeded_key, seeded_split, with_position
-from fieldwork.session import checkpointed, work_path
+from fieldwork.session import checkpointed, fresh_path, work_path
 from fieldwork.sources.tables import read_table
 
 ID = "business_id"
@@ -90,9 +90,9 @@ def city_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save the city-mean model, load it back and score all venues."""
-    path = model_dir or work_path(spark, "models", "city_mean")
+    path = model_dir or fresh_path(spark, "models", "city_mean")
     _city_model(spark, data_dir).save(path)
-    loaded = GroupMeanModel.load(spark, path)
+    loaded = GroupMeanModel.load(path)
     return loaded.transform(venues(spark, data_dir)).select(ID, "prediction")
 
 
