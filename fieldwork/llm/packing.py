@@ -1,9 +1,16 @@
 """Pack documents into training sequences with their lexical neighbours.
 
 Documents are tokenized once. Whole windows are cut from long ones on the
-spot; what is left over goes to shards, where a BM25 index finds, for each seed
-document, the unused neighbours that fill its window. The last neighbour is cut
-to fit and its rest seeds the next window, so windows are full.
+spot. For what is left over, a BM25 index over the whole corpus finds, for each
+seed document, the unused neighbours that fill its window. The last neighbour is
+cut to fit and its rest seeds another window, so windows are full.
+
+The search runs in rounds. In each, a quarter of the unused documents are seeds;
+every block of the index scores all of them, the best of all blocks are merged
+per seed, and one task deals documents out in the order of the seeds. It only
+handles keys and lengths. A seed whose neighbours went to others waits for a
+later round, where lists are longer. The last few documents are packed one seed
+after the other.
 """
 
 from __future__ import annotations
@@ -20,9 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.workspace import Workspace
+
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: Documents left over per BM25 shard.
+#: So many unused documents are packed by one task, without further rounds.
 SHARD_DOCS = 2048
+#: Documents per block of the index, and seeds per block of queries.
+BLOCK_DOCS = 16_384
+#: Seeds scored at once.
+BATCH = 512
+#: One document in a seed's list; the seed itself comes first, with an infinite score.
+FOUND = np.dtype([("seed", "<i8"), ("score", "<f4"), ("key", "<i8"), ("length", "<i8")])
 #: How the public vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -44,10 +59,13 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _sketch(ids: np.ndarray) -> int:
-    """Least hash of neighbouring id pairs: near copies mostly share it, so sorting puts them side by side."""
-    pairs = ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ ids[1:].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return int(pairs.min() >> np.uint64(1)) if len(pairs) else 0
+def _small(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each if they fit, else in four."""
+    return ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes()
+
+
+def _ids(data: bytes, length: int) -> np.ndarray:
+    return np.frombuffer(data, dtype="<u2" if len(data) == 2 * length else "<u4")
 
 
 class Shard:
@@ -79,28 +97,93 @@ class Shard:
         yield from (int(d) for d in some[np.argsort(-scores[some], kind="stable")][:at_most])
 
 
+class Block:
+    """A part of the corpus index that scores many seeds at once, by all their terms.
+
+    ``idf`` (by term) and ``mean_length`` are those of the whole corpus, so
+    scores of different blocks can be compared. Terms of many documents are
+    kept as a dense matrix, the others as postings.
+    """
+
+    def __init__(self, keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray, idf: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
+        self.order = np.argsort(keys)
+        self.keys, self.lengths = keys, lengths
+        self.width = -(-len(keys) // 32) * 32
+        pairs, tf = np.unique(ids.astype(np.int64) << 32 | np.repeat(np.arange(len(keys)), lengths), return_counts=True)
+        term, doc = pairs >> 32, pairs & 0xFFFFFFFF
+        weight = (idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[doc] / mean_length))).astype(np.float32)
+        df = np.bincount(term, minlength=len(idf))
+        common = np.flatnonzero(df > len(keys) / 16)
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[term] >= 0
+        self.dense = np.zeros((len(common), self.width), np.float32)
+        self.dense[self.column[term[dense]], doc[dense]] = weight[dense]
+        self.doc, self.weight = doc[~dense], weight[~dense]
+        self.df = np.where(self.column < 0, df, 0)
+        self.begin = np.cumsum(self.df) - self.df
+
+    def search(self, seeds: np.ndarray, counts: np.ndarray, terms: np.ndarray, depth: int) -> np.ndarray:
+        """The best documents of each seed, until they have ``depth`` tokens together."""
+        row = np.repeat(np.arange(len(seeds)), counts)
+        column = self.column[terms]
+        asked = np.zeros((len(seeds), len(self.dense)), np.float32)
+        asked[row[column >= 0], column[column >= 0]] = 1
+        scores = asked @ self.dense
+        n = self.df[terms]
+        at = np.repeat(self.begin[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(scores.reshape(-1), np.repeat(row, n) * self.width + self.doc[at], self.weight[at])
+        place = self.order[np.minimum(np.searchsorted(self.keys, seeds, sorter=self.order), len(self.keys) - 1)]
+        own = np.flatnonzero(self.keys[place] == seeds)
+        scores[own, place[own]] = np.inf
+        out, open_, most = [], np.arange(len(seeds)), 4 + 2 * depth // max(1, int(self.lengths.mean()))
+        while len(open_):
+            some = scores if len(open_) == len(seeds) else scores[open_]
+            # The n-th largest of the maxima of disjoint groups is no larger than the n-th largest score.
+            tops = some.reshape(len(some), 32, -1).max(axis=1)
+            every = most >= tops.shape[1]
+            least = np.zeros(len(some), np.float32) if every else np.partition(tops, -most, axis=1)[:, -most]
+            seed, doc = np.divmod(np.flatnonzero((some >= least[:, None]) & (some > 0)), self.width)
+            found = np.empty(len(seed), FOUND)
+            found["seed"], found["score"], found["key"], found["length"] = seeds[open_[seed]], some[seed, doc], self.keys[doc], self.lengths[doc]
+            full = (np.bincount(seed, self.lengths[doc], len(open_)) >= depth) | every | (least <= 0)
+            out.append(best(found[full[seed]], depth))
+            open_, most = open_[~full], most * 4
+        return np.concatenate(out)
+
+
+def best(found: np.ndarray, depth: int) -> np.ndarray:
+    """Each seed's documents, best first, until they have ``depth`` tokens together."""
+    found = found[np.lexsort((found["key"], -found["score"], found["seed"]))]
+    before = np.cumsum(found["length"]) - found["length"]
+    first = np.flatnonzero(np.r_[True, found["seed"][1:] != found["seed"][:-1]][:len(found)])
+    return found[before - np.repeat(before[first], np.diff(np.r_[first, len(found)])) < depth]
+
+
 class _Packer:
+    """Fills windows with documents, given by key and length."""
+
     def __init__(self, window: int, sequence: int):
         self.window, self.sequence = window, sequence
-        self.open: list[tuple] = []
+        self.open: list[tuple[int, int, int]] = []
         self.filled = 0
         self.done: list[tuple] = []
 
-    def add(self, doc_id, start: int, ids: np.ndarray, total: int) -> np.ndarray:
-        """Put as much as fits into the open window and return the rest."""
-        part, rest = ids[:self.window - self.filled], ids[self.window - self.filled:]
-        self.open.append((doc_id, start, part, total))
-        self.filled += len(part)
+    def add(self, key: int, skip: int, length: int) -> int:
+        """Put as much as fits of a document, from ``skip`` on, into the open window; return how much is left."""
+        part = min(length, self.window - self.filled)
+        self.open.append((key, skip, part))
+        self.filled += part
         if self.filled == self.window:
             self._emit(self.open)
             self.open, self.filled = [], 0
-        return rest
+        return length - part
 
-    def _emit(self, pieces: list[tuple]) -> None:
+    def _emit(self, pieces: list[tuple[int, int, int]]) -> None:
         offset = 0
-        for doc_id, start, ids, total in pieces:
-            self.done.append((doc_id, start, len(ids), _crc(ids), total, self.sequence, offset))
-            offset += len(ids)
+        for key, skip, length in pieces:
+            self.done.append((key, skip, length, self.sequence, offset))
+            offset += length
         self.sequence += 1
 
     def close(self) -> None:
@@ -110,14 +193,69 @@ class _Packer:
             size = 1 << left.bit_length() - 1
             left, room, part = left - size, size, []
             while room:
-                doc_id, start, ids, total = pieces.pop(0)
-                part.append((doc_id, start, ids[:room], total))
-                if len(ids) > room:
-                    pieces.insert(0, (doc_id, start + room, ids[room:], total))
-                room -= min(room, len(ids))
+                key, skip, length = pieces.pop(0)
+                part.append((key, skip, min(room, length)))
+                if length > room:
+                    pieces.insert(0, (key, skip + room, length - room))
+                room -= min(room, length)
             self._emit(part)
         self.open, self.filled = [], 0
 
+    def placed(self) -> pd.DataFrame:
+        out = pd.DataFrame(self.done, columns=["key", "skip", "take", "sequence_id", "offset"], dtype="object")
+        self.done = []
+        return out
+
+
+def pack_shard(waiting: list[tuple[int, np.ndarray]], packer: _Packer) -> None:
+    """Pack a few documents (key and ids), one seed after the other."""
+    shard = Shard([ids for _, ids in waiting])
+
+    def put(i: int) -> int:
+        shard.unused[i] = False
+        key, ids = waiting[i]
+        rest = packer.add(key, 0, len(ids))
+        if rest:
+            packer.add(key, len(ids) - rest, rest)
+        return rest
+
+    for seed in range(len(waiting)):
+        if shard.unused[seed]:
+            put(seed)
+            if packer.filled:
+                for near in shard.neighbours(seed):
+                    if put(near) or not packer.filled:
+                        break
+
+
+def deal(lists: Iterator[np.ndarray], packer: _Packer, depth: int) -> Iterator[pd.DataFrame]:
+    """Give each seed its best unused documents, one seed after the other.
+
+    A list of fewer than ``depth`` tokens has all documents that share terms
+    with the seed; if they do not fill the window, it goes on with the next seed.
+    A cut document's rest has no sequence and stays unused.
+    """
+    used: set[int] = set()
+    for found in lists:
+        first = np.flatnonzero(np.r_[True, found["seed"][1:] != found["seed"][:-1]][:len(found)])
+        keys, lengths = found["key"].tolist(), found["length"].tolist()
+        for a, z in zip(first.tolist(), [*first[1:].tolist(), len(found)]):
+            if keys[a] in used:
+                continue
+            free = [i for i in range(a, z) if keys[i] not in used]
+            if sum(lengths[i] for i in free) < packer.window - packer.filled and sum(lengths[a:z]) >= depth:
+                continue
+            for i in free:
+                used.add(keys[i])
+                rest = packer.add(keys[i], 0, lengths[i])
+                if rest:
+                    packer.done.append((keys[i], lengths[i] - rest, rest, None, None))
+                if not packer.filled:
+                    break
+        yield packer.placed()
+    packer.close()
+    yield packer.placed()
+
 
 def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
          text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -125,15 +263,26 @@ def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
 
     A document is its token ids and ``end_id``; a null text has only the
     latter. Each id lies in one piece. Every sequence is a full window, but for
-    a few per task whose lengths are powers of two. Columns: ``doc_id``,
+    a few per round whose lengths are powers of two. Columns: ``doc_id``,
     ``start`` and ``length`` of the piece in its document, ``ids_crc32`` of its
     ids as little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and
     ``offset`` there. Repeated rows are packed as often as they come.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    cut_schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sketch long, ids binary"
+    spark = docs.sparkSession
+    work = Workspace(spark, "packing")
+    piece = PIECE.format(id=docs.schema[id_col].dataType.simpleString())
+    # Rows without a sequence are unused yet and carry their ids.
+    schema = f"{piece}, key long, rest boolean, ids binary"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    placed = "key long, skip long, take long, sequence_id long, offset long"
+
+    def frame(rows: list[tuple], like: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=columns, dtype="object")  # as floats, long numbers beside nulls would be rounded
+        out["doc_id"] = out["doc_id"].infer_objects()
+        return out.astype({"doc_id": like["doc_id"].dtype}) if out["doc_id"].notna().all() else out
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = TaskContext.get().partitionId() << 33
         for batch in batches:
             for i in range(0, len(batch), 250):
                 rows = []
@@ -142,59 +291,128 @@ def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
                     ids = np.append(encode(ranks_file, text), np.uint32(end_id))
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
-                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), start, None))
+                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), key, 0, key, False, None))
+                        key += 1
                     if whole < len(ids):
-                        tail = ids[whole:]
-                        small = tail.astype("<u2") if tail.max() < 1 << 16 else tail
-                        rows.append((doc_id, whole, len(tail), 0, len(ids), _sketch(tail), small.tobytes()))
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sketch", "ids"])
-                yield out.astype({"doc_id": batch["doc_id"].dtype}) if out["doc_id"].notna().all() else out
+                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, key, whole > 0, _small(ids[whole:])))
+                        key += 1
+                yield frame(rows, batch)
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = _Packer(window, TaskContext.get().partitionId() << 40)
-        waiting: list[tuple] = []
+    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        df = np.zeros(1, np.int64)
+        for batch in batches:
+            for data, length in zip(batch["ids"], batch["length"]):
+                terms = np.unique(_ids(data, length))
+                if terms[-1] >= len(df):
+                    df = np.pad(df, (0, int(terms[-1])))
+                df[terms] += 1
+        yield pd.DataFrame({"term": np.flatnonzero(df), "n": df[df > 0]})
+
+    def index_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, lengths, ids = [], [], []
 
-        def ready() -> pd.DataFrame:
-            out = pd.DataFrame(packer.done, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-            packer.done = []
+        def block() -> pd.DataFrame:
+            out = pd.DataFrame({"keys": [np.array(keys, "<i8").tobytes()], "lengths": [np.array(lengths, "<i8").tobytes()], "ids": [_small(np.concatenate(ids))]})
+            for column in (keys, lengths, ids):
+                column.clear()
             return out
 
-        def pack_shard() -> None:
-            shard = Shard([ids for _, _, ids, _ in waiting])
-            for seed in range(len(waiting)):
-                while seed is not None and shard.unused[seed]:
-                    shard.unused[seed] = False
-                    doc_id, start, ids, total = waiting[seed]
-                    rest = packer.add(doc_id, start, ids, total)
-                    if len(rest):
-                        packer.add(doc_id, start + len(ids) - len(rest), rest, total)
-                    source, seed = seed, None
-                    if packer.filled:
-                        for near in shard.neighbours(source):
-                            doc_id, start, ids, total = waiting[near]
-                            shard.unused[near] = False
-                            rest = packer.add(doc_id, start, ids, total)
-                            if len(rest):
-                                packer.add(doc_id, start + len(ids) - len(rest), rest, total)
-                            if not packer.filled or len(rest):
-                                break
-            waiting.clear()
+        for batch in batches:
+            for key, length, data in zip(batch["key"], batch["length"], batch["ids"]):
+                keys.append(key)
+                lengths.append(length)
+                ids.append(_ids(data, length))
+                if len(keys) == BLOCK_DOCS:
+                    yield block()
+        if keys:
+            yield block()
 
+    def query_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        seeds, terms = [], []
         for batch in batches:
-            for doc_id, start, length, crc, total, ids in zip(*(batch[c] for c in ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])):
-                if ids is None:
-                    packer.done.append((doc_id, start, length, crc, total, packer.sequence, 0))
-                    packer.sequence += 1
-                else:
-                    waiting.append((doc_id, start, np.frombuffer(ids, dtype="<u2" if len(ids) == 2 * length else "<u4"), total))
-                    if len(waiting) == SHARD_DOCS:
-                        pack_shard()
-            yield ready()
+            seeds += batch["key"].tolist()
+            terms += [np.setdiff1d(_ids(data, length), [end_id]) for data, length in zip(batch["ids"], batch["length"])]
+        if seeds:
+            yield pd.DataFrame({"part": [part], "seeds": [np.array(seeds, "<i8").tobytes()], "counts": [np.array([len(t) for t in terms], "<i8").tobytes()],
+                                "terms": [np.concatenate(terms).astype("<u4").tobytes()]})
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = _Packer(window, 1 << 62)
+        waiting = [(key, _ids(data, length)) for batch in batches for key, data, length in zip(batch["key"], batch["ids"], batch["length"])]
         if waiting:
-            pack_shard()
+            pack_shard(waiting, packer)
         packer.close()
-        yield ready()
+        yield packer.placed()
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, start, length, total, key, rest, data, skip, take, sequence, offset in zip(*(batch[c] for c in [
+                    "doc_id", "start", "length", "doc_tokens", "key", "rest", "ids", "skip", "take", "to_sequence", "to_offset"])):
+                ids = _ids(data, length)[int(skip):int(skip + take)]
+                if sequence < 0:
+                    rows.append((doc_id, start + skip, take, None, total, None, None, key, rest or skip > 0, _small(ids)))
+                else:
+                    rows.append((doc_id, start + skip, take, _crc(ids), total, sequence, offset, key, False, None))
+            yield frame(rows, batch)
+
+    def place(unused: DataFrame, places: DataFrame) -> DataFrame:
+        """The unused documents cut up as told; those not mentioned stay as they are."""
+        told = places.withColumnsRenamed({"sequence_id": "to_sequence", "offset": "to_offset"})
+        return (unused.join(told, "key", "left")
+                .withColumns({"skip": F.coalesce("skip", F.lit(0)), "take": F.coalesce("take", "length"),
+                              "to_sequence": F.coalesce("to_sequence", F.lit(-1)), "to_offset": F.coalesce("to_offset", F.lit(0))})
+                .mapInPandas(apply, schema))
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    table = work.store(texts.mapInPandas(cut, schema), "pieces", "zstd")
+    out = table.where("sequence_id is not null").select(*columns[:7])
+    unused = table.where("sequence_id is null")
+    left, tokens = unused.agg(F.count("*"), F.sum("length")).first()
+    if left > SHARD_DOCS:
+        counted = unused.select("ids", "length").mapInPandas(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+        df = np.zeros(int(counted["term"].max()) + 1)
+        df[counted["term"]] = counted["n"]
+        known = spark.sparkContext.broadcast((np.log(1 + (left - df + 0.5) / (df + 0.5)), tokens / left))
+    turn = 0
+    while left > SHARD_DOCS:
+        depth = window << turn + 2
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            last, block = None, None
+            for batch in batches:
+                for keys, lengths, ids, part, seeds, counts, terms in zip(*(batch[c] for c in ["keys", "lengths", "ids", "part", "seeds", "counts", "terms"])):
+                    if keys != last:
+                        lengths = np.frombuffer(lengths, "<i8")
+                        last, block = keys, Block(np.frombuffer(keys, "<i8"), lengths, _ids(ids, lengths.sum()), *known.value)
+                    seeds, counts, terms = np.frombuffer(seeds, "<i8"), np.frombuffer(counts, "<i8"), np.frombuffer(terms, "<u4")
+                    ends = np.r_[0, np.cumsum(counts)]
+                    for i in range(0, len(seeds), BATCH):
+                        z = min(i + BATCH, len(seeds))
+                        found = block.search(seeds[i:z], counts[i:z], terms[ends[i]:ends[z]], depth)
+                        yield pd.DataFrame({"part": [part << 20 | i // BATCH], "found": [found.tobytes()]})
+
+        def merge(rows: pd.DataFrame) -> pd.DataFrame:
+            found = best(np.concatenate([np.frombuffer(x, FOUND) for x in rows["found"]]), depth)
+            return pd.DataFrame({"part": rows["part"].iloc[:1], "found": [found.tobytes()]})
+
+        def deal_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return deal((np.frombuffer(x, FOUND) for batch in batches for x in batch["found"]), _Packer(window, turn + 1 << 55), depth)
 
-    pieces = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(cut, cut_schema)
-              .repartition(F.xxhash64("doc_id", "start", "sketch")).sortWithinPartitions("sketch", "doc_id", "start"))
-    return pieces.mapInPandas(fill, PIECE.format(id=kind))
+        blocks = -(-left // (4 * BLOCK_DOCS))
+        seeds = unused.where(F.col("rest") | (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(4)) == 0)).select("key", "length", "ids")
+        queries = work.store(seeds.repartition(blocks, "key").mapInPandas(query_blocks, "part long, seeds binary, counts binary, terms binary"), "queries")
+        pairs = (unused.select("key", "length", "ids").mapInPandas(index_blocks, "keys binary, lengths binary, ids binary")
+                 .crossJoin(queries.coalesce(-(-blocks // 4)).hint("shuffle_replicate_nl")))
+        lists = pairs.mapInPandas(search, "part long, found binary").groupBy("part").applyInPandas(merge, "part long, found binary")
+        places = work.store(lists.repartition(1).sortWithinPartitions("part").mapInPandas(deal_out, placed), "places")
+        table = work.store(place(unused, places), "pieces", "zstd")
+        work.drop(queries)
+        out = out.union(table.where("sequence_id is not null").select(*columns[:7]))
+        unused, turn = table.where("sequence_id is null"), turn + 1
+        left = unused.count()
+    if left:
+        places = work.store(unused.repartition(1).sortWithinPartitions("key").mapInPandas(fill, placed), "places")
+        out = out.union(place(unused, places).select(*columns[:7]))
+    return out

@@ -62,3 +62,20 @@ def test_neighbours_share_words():
     assert next(shard.neighbours(0)) == 2
     shard.unused[1] = False
     assert next(shard.neighbours(1)) == 3
+
+
+def test_neighbours_meet_in_a_large_corpus(spark):
+    """Made-up words: four documents on each of 1,500 topics, scattered over the table."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("bcdfgklmnprstvz", k=2)) + rng.choice("aeiou")
+    topics = [[word() for _ in range(8)] for _ in range(1500)]
+    rows = [(i, " ".join(rng.choices(topics[i % 1500], k=12) + ["the", "of", "and"])) for i in range(6000)] + [(i, None) for i in range(6000, 6100)]
+    out = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), FILE, window=128).collect()
+    tokens, sequences = defaultdict(int), defaultdict(set)
+    for r in out:
+        tokens[r.doc_id] += r.length
+        sequences[r.sequence_id].add(r.doc_id)
+    assert all(tokens[i] == len(packing.encode(FILE, text)) + 1 for i, text in rows)
+    met = {i for docs in sequences.values() for i in docs if i < 6000 and any(j != i and j < 6000 and (i - j) % 1500 == 0 for j in docs)}
+    # A window holds about three of a topic's four documents, so up to a quarter may stay alone.
+    assert len(met) > 0.6 * 6000
