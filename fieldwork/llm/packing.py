@@ -71,7 +71,7 @@ def _ids(data: bytes, length: int) -> np.ndarray:
 class Shard:
     """A BM25 index over some documents' ids; documents leave it as they are used."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75, query_terms: int = 16):
+    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         self.unused = np.ones(len(docs), dtype=bool)
         lengths = np.fromiter(map(len, docs), np.int64, len(docs))
         doc = np.repeat(np.arange(len(docs)), lengths)
@@ -83,18 +83,18 @@ class Shard:
         norm = k1 * (1 - b + b * lengths[self.doc] / lengths.mean())
         self.weight = np.repeat(idf, df) * tf * (k1 + 1) / (tf + norm)
         self.begin, self.end = np.repeat(starts, df), np.repeat(starts + df, df)
-        # Each document asks with its heaviest terms that some other document has too.
-        order = np.lexsort((-self.weight * (self.end - self.begin > 1), self.doc))
-        first = np.searchsorted(self.doc[order], np.arange(len(docs)))
-        self.query = [order[a:a + min(query_terms, z - a)] for a, z in zip(first, np.r_[first[1:], len(order)])]
+        # Each document asks with all its terms that some other document has too.
+        shared = np.flatnonzero(self.end - self.begin > 1)
+        order = shared[np.argsort(self.doc[shared], kind="stable")]
+        self.query = np.split(order, np.searchsorted(self.doc[order], np.arange(1, len(docs))))
 
-    def neighbours(self, seed: int, at_most: int = 64) -> Iterator[int]:
+    def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share terms with the seed, best first."""
         spans = [np.arange(self.begin[p], self.end[p]) for p in self.query[seed]]
-        postings = np.concatenate(spans)
+        postings = np.concatenate([np.zeros(0, np.int64), *spans])
         scores = np.bincount(self.doc[postings], self.weight[postings], minlength=len(self.unused)) * self.unused
         some = np.flatnonzero(scores)
-        yield from (int(d) for d in some[np.argsort(-scores[some], kind="stable")][:at_most])
+        yield from (int(d) for d in some[np.argsort(-scores[some], kind="stable")])
 
 
 class Block:

@@ -79,3 +79,8 @@ def test_neighbours_meet_in_a_large_corpus(spark):
     met = {i for docs in sequences.values() for i in docs if i < 6000 and any(j != i and j < 6000 and (i - j) % 1500 == 0 for j in docs)}
     # A window holds about three of a topic's four documents, so up to a quarter may stay alone.
     assert len(met) > 0.6 * 6000
+
+
+def test_all_terms_and_all_neighbours_count():
+    docs = [np.arange(1, 41, dtype="<u4")] + [np.array([i % 40 + 1], dtype="<u4") for i in range(200)]
+    assert set(packing.Shard(docs).neighbours(0)) >= set(range(1, 201))
