@@ -220,12 +220,17 @@ def pack_shard(waiting: list[tuple[int, np.ndarray]], packer: _Packer) -> None:
         return rest
 
     for seed in range(len(waiting)):
-        if shard.unused[seed]:
-            put(seed)
-            if packer.filled:
-                for near in shard.neighbours(seed):
-                    if put(near) or not packer.filled:
-                        break
+        source = seed if shard.unused[seed] else None
+        if source is not None:
+            put(source)
+        while source is not None and packer.filled:
+            near = None
+            for near in shard.neighbours(source):
+                if put(near) or not packer.filled:
+                    break
+            else:
+                near = None  # none is left: the window goes on with the next seed
+            source = near  # a cut neighbour's rest has opened a window and gets neighbours of its own
 
 
 def deal(lists: Iterator[np.ndarray], packer: _Packer, depth: int) -> Iterator[pd.DataFrame]:

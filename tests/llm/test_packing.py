@@ -84,3 +84,10 @@ def test_neighbours_meet_in_a_large_corpus(spark):
 def test_all_terms_and_all_neighbours_count():
     docs = [np.arange(1, 41, dtype="<u4")] + [np.array([i % 40 + 1], dtype="<u4") for i in range(200)]
     assert set(packing.Shard(docs).neighbours(0)) >= set(range(1, 201))
+
+
+def test_rest_of_a_cut_neighbour_gets_neighbours():
+    docs = [[1, 2, 3, 4, 5, 6], [50, 51, 52, 53, 54, 55], [1, 2, 3, 20, 21, 22], [20, 21, 22, 23, 24, 25]]
+    packer = packing._Packer(8, 0)
+    packing.pack_shard([(i, np.array(x, dtype="<u4")) for i, x in enumerate(docs)], packer)
+    assert [(key, sequence) for key, _, _, sequence, _ in packer.done][:4] == [(0, 0), (2, 0), (2, 1), (3, 1)]
