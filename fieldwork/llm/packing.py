@@ -33,7 +33,7 @@ PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long,
 #: So many unused documents are packed by one task, without further rounds.
 SHARD_DOCS = 2048
 #: Documents per block of the index, and seeds per block of queries.
-BLOCK_DOCS = 16_384
+BLOCK_DOCS = 4_096
 #: Seeds scored at once.
 BATCH = 512
 #: One document in a seed's list; the seed itself comes first, with an infinite score.
