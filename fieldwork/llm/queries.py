@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import host_rules, langid, lm_scores, mixing, packing, pii, repeats, simhash, topk, warc
+from fieldwork.llm import (filter_audit, host_rules, infill, langid, lm_scores, mixing, neighbours, packing, pii, repeats, simhash,
+                           topk, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = pii.detect("text", pii.train(docs))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), part_col="source")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
