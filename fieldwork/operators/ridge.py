@@ -1,160 +1,192 @@
-"""Ridge regression on sparse named features, solved exactly.
+"""Ridge regression on sparse rows, for any number of features.
 
-Rows carry ``features: map<string, double>`` (absent keys are 0). The fit
-needs only sufficient statistics: n, sums of y and y^2, and per feature the
-sums of x and x*y and the cross-product matrix X'X. Each task accumulates
-them for its rows into dense NumPy arrays over the vocabulary, exactly as a
-normal-equation solver does, and Spark sums the arrays. The (small) system
+    minimize  sum (y - b - x.w)^2 + alpha |w|^2      (b is not penalized)
 
-    (Sxx - n xbar xbar' + alpha I) w = Sxy - n xbar ybar,   b = ybar - xbar'w
-
-then gives the minimizer of sum (y - b - x.w)^2 + alpha |w|^2 with the
-intercept unpenalized, for any number of alphas from one pass.
-
-The vocabulary is capped (``MAX_FEATURES``); its size bounds everything that
-reaches the Spark driver and the weight table broadcast for scoring.
+The weights solve a linear system that is never written out. Conjugate
+gradients need only its product with a vector, which is one pass over the rows.
+The exact inverse for the most frequent features, and the diagonal for the
+others, steer the search, so a few passes are enough. All penalties and all
+left-out folds are solved in the same passes. The Spark driver holds a few
+vectors of one number per feature for each fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.operators.relational import STATISTICS, statistic_rows, sum_statistics
+from fieldwork.session import checkpointed
+
+#: Features whose part of the system is inverted to steer the search; it does not change the result.
+FREQUENT = 256
+TOLERANCE = 1e-11
+MAX_PASSES = 2000
 
-MAX_FEATURES = 4096
+
+@dataclass
+class RidgeFit:
+    alpha: float
+    left_out: int | None
+    intercept: float
+    weights: np.ndarray
 
 
 @dataclass
-class RidgeStats:
-    vocabulary: list[str]
-    n: float
-    sy: float
-    syy: float
-    sx: np.ndarray
-    sxy: np.ndarray
-    sxx: np.ndarray
-
-    def __sub__(self, other: "RidgeStats") -> "RidgeStats":
-        return RidgeStats(self.vocabulary, self.n - other.n, self.sy - other.sy, self.syy - other.syy,
-                          self.sx - other.sx, self.sxy - other.sxy, self.sxx - other.sxx)
-
-
-def vocabulary(rows: DataFrame, features: str = "features") -> list[str]:
-    """Sorted distinct feature names (raises beyond ``MAX_FEATURES``)."""
-    names = (
-        rows.select(F.explode(F.map_keys(features)).alias("f")).distinct().limit(MAX_FEATURES + 1)
-        .collect()
-    )
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} distinct features")
-    return sorted(r.f for r in names)
-
-
-def _as_pairs(m) -> list:
-    if m is None:
-        return []
-    if isinstance(m, dict):
-        return list(m.items())
-    return list(m)
-
-
-def _stats_fn(vocab: list[str], label: str, features: str, group: str | None):
-    index = {name: i for i, name in enumerate(vocab)}
-    p = len(vocab)
-    size = 3 + 2 * p + p * p
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            groups = pdf[group].to_numpy() if group else np.zeros(len(pdf), dtype=np.int64)
-            for g in np.unique(groups):
-                sel = groups == g
-                part = pdf[sel]
-                x = np.zeros((len(part), p))
-                for row, m in enumerate(part[features]):
-                    for name, value in _as_pairs(m):
-                        j = index.get(name)
-                        if j is not None and value is not None:
-                            x[row, j] = value
-                y = part[label].to_numpy(dtype=float)
-                vec = np.concatenate(
-                    [[len(part), y.sum(), y @ y], x.sum(axis=0), x.T @ y, (x.T @ x).ravel()]
-                )
-                key = int(g)
-                acc[key] = acc.get(key, np.zeros(size)) + vec
-        yield statistic_rows(acc)
-
-    return fn
-
-
-def ridge_stats(
-    rows: DataFrame, vocab: Sequence[str], label: str = "label", features: str = "features",
-    group: str | None = None,
-) -> dict[int, RidgeStats]:
-    """Sufficient statistics per value of the integer column ``group``
-    (one entry, key 0, without a group)."""
-    vocab = list(vocab)
-    p = len(vocab)
-    cols = [label, features] + ([group] if group else [])
-    partial = rows.select(*cols).mapInPandas(_stats_fn(vocab, label, features, group), STATISTICS)
-    out = {}
-    for g, v in sum_statistics(partial, 3 + 2 * p + p * p).items():
-        out[g] = RidgeStats(
-            vocab, v[0], v[1], v[2], v[3:3 + p], v[3 + p:3 + 2 * p],
-            v[3 + 2 * p:].reshape(p, p),
-        )
+class _Block:
+    """Some rows: labels, folds, and for each non-zero entry its row, column and value."""
+
+    y: np.ndarray
+    fold: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        row = np.repeat(np.arange(len(batch)), batch["indices"].map(len))
+        column = np.concatenate([*batch["indices"], np.zeros(0)]).astype("int64")
+        value = np.concatenate([*batch["values"], np.zeros(0)])
+        arrays = (batch["y"].to_numpy("float64"), batch["fold"].to_numpy("int64"), row, column, value)
+        yield pd.DataFrame([[a.tobytes() for a in arrays]], columns=["y", "fold", "row", "column", "value"])
+
+
+def _sums(blocks: DataFrame, size: int, part: Callable[[_Block], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """Add up what ``part`` gives for every block: arrays of ``size`` by key."""
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for y, fold, row, column, value in batch.itertuples(index=False):
+                ints = [np.frombuffer(b, "int64") for b in (fold, row, column)]
+                for key, values in part(_Block(np.frombuffer(y), *ints, np.frombuffer(value))).items():
+                    sums[key] = sums.get(key, 0) + values
+        yield statistic_rows(sums)
+
+    return sum_statistics(blocks.mapInPandas(per_task, STATISTICS), size)
+
+
+def fit(rows: DataFrame, vocab: DataFrame, alphas: Sequence[float] = (1.0,), label: str = "label",
+        fold: str | None = None) -> list[RidgeFit]:
+    """Fit ``rows`` (``label``, ``indices``, ``values``) for every alpha.
+
+    With ``fold``, a column of small integers, there is one more fit for each
+    fold and alpha that leaves the fold out. Rows without a label are ignored.
+    Columns that no fitted row uses get the weight 0.
+    """
+    p = vocab.count()
+    frequent = np.array([r.column for r in vocab.orderBy(F.desc("rows"), "column").limit(FREQUENT).collect()], dtype=int)
+    labelled = rows.filter(F.col(label).isNotNull()).select(
+        F.col(label).cast("double").alias("y"), (F.col(fold) if fold else F.lit(0)).cast("long").alias("fold"), "indices", "values")
+    blocks = checkpointed(rows.sparkSession, labelled.mapInPandas(
+        _packed, "y binary, fold binary, row binary, column binary, value binary"))
+
+    def by_fold(b: _Block) -> dict[int, np.ndarray]:
+        out = {}
+        for f in np.unique(b.fold):
+            mine = b.fold == f
+            entry = mine[b.row]
+            column, value = b.column[entry], b.value[entry]
+            sums = [np.bincount(column, w, p) for w in (value, value * b.y[b.row[entry]], value * value)]
+            out[int(f)] = np.concatenate([[mine.sum(), b.y[mine].sum()], *sums])
+        return out
+
+    def products(b: _Block) -> dict[int, np.ndarray]:
+        x = np.zeros((len(b.y), p_frequent))
+        place = np.full(p, -1)
+        place[frequent] = np.arange(p_frequent)
+        entry = place[b.column] >= 0
+        x[b.row[entry], place[b.column[entry]]] = b.value[entry]
+        return {0: (x.T @ x).ravel()}
+
+    p_frequent = len(frequent)
+    folds = _sums(blocks, 2 + 3 * p, by_fold)
+    total = sum(folds.values(), np.zeros(2 + 3 * p))
+    wanted = [(float(a), f) for f in (None, *(sorted(folds) if fold else ())) for a in alphas]
+    used = np.array([total - (0 if f is None else folds[f]) for _, f in wanted])
+    alpha = np.array([a for a, _ in wanted])[:, None]
+    n = np.maximum(used[:, [0]], 1)
+    y_mean, (x_mean, xy, xx) = used[:, [1]] / n, np.split(used[:, 2:], 3, axis=1)
+    x_mean = x_mean / n
+    target = xy - n * x_mean * y_mean
+    diagonal = xx - n * x_mean ** 2 + alpha
+    weights = np.zeros((len(wanted), p))
+    if p:
+        gram = _sums(blocks, p_frequent ** 2, products).get(0, np.zeros(p_frequent ** 2)).reshape(p_frequent, p_frequent)
+        mean = (total[2:2 + p] / max(total[0], 1))[frequent]
+        gram = gram - total[0] * np.outer(mean, mean)
+        inverse = {a: np.linalg.pinv(gram + a * np.eye(p_frequent), rcond=1e-11, hermitian=True) for a in alphas}
+        steer = np.array([inverse[a] for a, _ in wanted])
+        left_out = [f for _, f in wanted]
+        weights = _solve(lambda v: _product(blocks, v, left_out) - n * x_mean * (x_mean * v).sum(axis=1, keepdims=True) + alpha * v,
+                         lambda r: _steered(r, diagonal, frequent, steer), target)
+    intercepts = y_mean[:, 0] - (x_mean * weights).sum(axis=1)
+    return [RidgeFit(a, f, float(b), w) for (a, f), b, w in zip(wanted, intercepts, weights)]
+
+
+def _product(blocks: DataFrame, vectors: np.ndarray, left_out: Sequence[int | None]) -> np.ndarray:
+    """X'X v for each vector v, over the rows that its fit does not leave out."""
+    p = vectors.shape[1]
+    active = np.flatnonzero(vectors.any(axis=1))
+
+    def part(b: _Block) -> dict[int, np.ndarray]:
+        out = {}
+        for i in active:
+            score = np.bincount(b.row, b.value * vectors[i, b.column], len(b.y))
+            if left_out[i] is not None:
+                score[b.fold == left_out[i]] = 0
+            out[int(i)] = np.bincount(b.column, b.value * score[b.row], p)
+        return out
+
+    sums = _sums(blocks, p, part) if len(active) else {}
+    return np.array([sums.get(i, np.zeros(p)) for i in range(len(vectors))])
+
+
+def _steered(residual: np.ndarray, diagonal: np.ndarray, frequent: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    out = np.divide(residual, diagonal, out=np.zeros_like(residual), where=diagonal > 1e-12)
+    out[:, frequent] = np.einsum("kij,kj->ki", inverse, residual[:, frequent])
     return out
 
 
-def total(stats: dict[int, RidgeStats]) -> RidgeStats:
-    items = list(stats.values())
-    acc = items[0]
-    for s in items[1:]:
-        acc = RidgeStats(acc.vocabulary, acc.n + s.n, acc.sy + s.sy, acc.syy + s.syy,
-                         acc.sx + s.sx, acc.sxy + s.sxy, acc.sxx + s.sxx)
-    return acc
-
-
-def solve(stats: RidgeStats, alpha: float) -> tuple[float, np.ndarray]:
-    """Intercept and weights minimizing squared error + alpha |w|^2."""
-    n = stats.n
-    p = len(stats.vocabulary)
-    if n == 0:
-        return float("nan"), np.zeros(p)
-    ybar = stats.sy / n
-    if p == 0:
-        return ybar, np.zeros(0)
-    xbar = stats.sx / n
-    a = stats.sxx - n * np.outer(xbar, xbar) + alpha * np.eye(p)
-    rhs = stats.sxy - n * xbar * ybar
-    if alpha > 0:
-        w = np.linalg.solve(a, rhs)
-    else:
-        w = np.linalg.lstsq(a, rhs, rcond=None)[0]
-    return float(ybar - xbar @ w), w
-
-
-def predict(
-    spark: SparkSession, rows: DataFrame, id_col: str, intercept: float, weights: np.ndarray,
-    vocab: Sequence[str], features: str = "features", out: str = "prediction",
-) -> DataFrame:
-    """b + x.w for every row; features outside the vocabulary are ignored."""
-    table = spark.createDataFrame(
-        [(name, float(w)) for name, w in zip(vocab, weights)], "_f string, _w double"
-    )
-    # The weight table has one row per vocabulary entry (at most MAX_FEATURES).
-    contrib = (
-        rows.select(id_col, F.explode(features).alias("_f", "_x"))
-        .join(F.broadcast(table), "_f")
-        .groupBy(id_col)
-        .agg(F.sum(F.col("_x") * F.col("_w")).alias("_s"))
-    )
-    return rows.select(id_col).join(contrib, id_col, "left").select(
-        id_col, (F.lit(float(intercept)) + F.coalesce(F.col("_s"), F.lit(0.0))).alias(out)
-    )
+def _solve(product: Callable, steer: Callable, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for several systems at once, one per row of ``target``."""
+    x, residual = np.zeros_like(target), target.copy()
+    size = np.linalg.norm(target, axis=1)
+    step = steer(residual)
+    direction, gain = step.copy(), (residual * step).sum(axis=1)
+    for _ in range(MAX_PASSES):
+        open_ = np.linalg.norm(residual, axis=1) > TOLERANCE * size
+        if not open_.any():
+            return x
+        direction[~open_] = 0
+        image = product(direction)
+        curvature = (direction * image).sum(axis=1)
+        length = np.divide(gain, curvature, out=np.zeros_like(gain), where=open_ & (curvature > 0))[:, None]
+        x += length * direction
+        residual -= length * image
+        step = steer(residual)
+        new_gain = (residual * step).sum(axis=1)
+        direction = step + np.divide(new_gain, gain, out=np.zeros_like(gain), where=gain > 0)[:, None] * direction
+        gain = new_gain
+    raise RuntimeError(f"ridge regression has not converged after {MAX_PASSES} passes")
+
+
+def predictions(fits: Sequence[RidgeFit]) -> Column:
+    """b + x.w of a row's ``indices`` and ``values``, as an array with one entry per fit."""
+    intercepts, weights = np.array([f.intercept for f in fits]), np.array([f.weights for f in fits])
+
+    @F.pandas_udf("array<double>")
+    def predicted(indices: pd.Series, values: pd.Series) -> pd.Series:
+        row = np.repeat(np.arange(len(indices)), indices.map(len))
+        column = np.concatenate([*indices, np.zeros(0)]).astype(int)
+        value = np.concatenate([*values, np.zeros(0)])
+        scores = [b + np.bincount(row, value * w[column], len(indices)) for b, w in zip(intercepts, weights)]
+        return pd.Series(list(np.array(scores).T))
+
+    return predicted("indices", "values")

@@ -24,6 +24,7 @@ from fieldwork.functions.nested import (
     resolve_paths,
 )
 from fieldwork.operators import ridge
+from fieldwork.operators.features import sparse_rows, vocabulary
 from fieldwork.operators.group_mean import GroupMeanModel, GroupMeanRegressor
 from fieldwork.operators.knn import labels_by_rank, mean_of_first, nearest_neighbours
 from fieldwork.operators.linear import design, fit_ols
@@ -34,6 +35,7 @@ from fieldwork.sources.tables import read_table
 ID = "business_id"
 LOCATION = ["latitude", "longitude"]
 MODELS = ["city", "knn", "category", "attribute"]
+BLOCKS = ["category", "attribute"]
 
 
 def venues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,49 +148,47 @@ def category_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select(ID, "category", "idf", (F.col("idf") / norm).alias("weight"))
 
 
-def _category_rows(v: DataFrame) -> DataFrame:
-    return v.select(ID, "stars", category_indicator_map(F.col("categories")).alias("features"))
+def _category_features(v: DataFrame) -> DataFrame:
+    """One row per venue and distinct category, with value 1."""
+    return v.select(ID, F.lit("category").alias("block"), F.explode(distinct_categories(F.col("categories"))).alias("feature"),
+                    F.lit(1.0).alias("value"))
 
 
-def _ridge_predictions(spark: SparkSession, rows: DataFrame, alpha: float, out: str = "prediction") -> DataFrame:
-    vocab = ridge.vocabulary(rows)
-    stats = ridge.total(ridge.ridge_stats(rows, vocab, label="stars"))
-    b, w = ridge.solve(stats, alpha)
-    return ridge.predict(spark, rows, ID, b, w, vocab, out=out)
+def _ridge_rows(spark: SparkSession, v: DataFrame, features: DataFrame, train: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``v`` with sparse features, and their vocabulary, learned from the ``train`` features only if given."""
+    vocab = vocabulary(features if train is None else train, BLOCKS)
+    return checkpointed(spark, sparse_rows(v, features, vocab, ID)), vocab
+
+
+def _ridge_predictions(spark: SparkSession, v: DataFrame, features: DataFrame, alpha: float, out: str = "prediction") -> DataFrame:
+    rows, vocab = _ridge_rows(spark, v.select(ID, "stars"), features)
+    return rows.select(ID, ridge.predictions(ridge.fit(rows, vocab, [alpha], label="stars"))[0].alias(out))
 
 
 def category_ridge_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ridge (alpha 1, intercept free) of stars on multi-hot categories."""
-    rows = checkpointed(spark, _category_rows(venues(spark, data_dir)))
-    return _ridge_predictions(spark, rows, alpha)
+    v = venues(spark, data_dir)
+    return _ridge_predictions(spark, v, _category_features(v), alpha)
 
 
 def ridge_alpha_sweep(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = tuple(i / 10 for i in range(10)),
     seed: int = 42,
 ) -> DataFrame:
-    """Hold-out loss of the category ridge model for each alpha; one pass of
-    sufficient statistics on the training rows serves every alpha."""
+    """Hold-out loss of the category ridge model for each alpha, all fitted in
+    the same passes over the training rows."""
     split = checkpointed(
-        spark, seeded_split(_category_rows(venues(spark, data_dir)), [ID], seed, 0.25, flag="is_test")
+        spark, seeded_split(venues(spark, data_dir).select(ID, "stars", "categories"), [ID], seed, 0.25, flag="is_test")
     )
-    train, test = split.filter(~F.col("is_test")), split.filter("is_test")
-    vocab = ridge.vocabulary(train)
-    stats = ridge.total(ridge.ridge_stats(train, vocab, label="stars"))
-    parts = []
-    for a in alphas:
-        b, w = ridge.solve(stats, a)
-        pred = ridge.predict(spark, test, ID, b, w, vocab).join(test.select(ID, "stars"), ID)
-        e = F.col("stars") - F.col("prediction")
-        parts.append(
-            pred.agg(F.count(F.lit(1)).alias("test_rows"), F.sum(e * e / F.col("stars")).alias("loss"))
-            .withColumn("alpha", F.lit(float(a)))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    best = out.agg(F.min_by("alpha", F.struct("loss", "alpha"))).scalar()
-    return out.select("alpha", "test_rows", "loss", (F.col("alpha") == best).alias("best"))
+    features = _category_features(split)
+    rows, vocab = _ridge_rows(spark, split.drop("categories"), features, _category_features(split.filter(~F.col("is_test"))))
+    fits = ridge.fit(rows.filter(~F.col("is_test")), vocab, alphas, label="stars")
+    scored = rows.filter("is_test").select("stars", F.posexplode(ridge.predictions(fits)).alias("fit", "prediction"))
+    e = F.col("stars") - F.col("prediction")
+    losses = scored.groupBy("fit").agg(F.count(F.lit(1)).alias("test_rows"), F.sum(e * e / F.col("stars")).alias("loss"))
+    losses = losses.withColumn("alpha", F.array(*[F.lit(float(a)) for a in alphas])[F.col("fit")])
+    best = losses.agg(F.min_by("alpha", F.struct("loss", "alpha"))).scalar()
+    return losses.select("alpha", "test_rows", "loss", (F.col("alpha") == best).alias("best"))
 
 
 # -------------------------------------------------------------- attributes
@@ -207,21 +207,40 @@ def attribute_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_features(_leaves(spark, venues(spark, data_dir)), ID)
 
 
-def _attribute_rows(spark: SparkSession, v: DataFrame) -> DataFrame:
-    feats = one_hot_features(_leaves(spark, v), ID)
-    maps = feats.groupBy(ID).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("features")
-    )
-    empty = F.create_map().cast("map<string,double>")
-    return v.select(ID, "stars").join(maps, ID, "left").select(
-        ID, "stars", F.coalesce(F.col("features"), empty).alias("features")
-    )
+def _attribute_features(spark: SparkSession, v: DataFrame) -> DataFrame:
+    """The numeric features of every venue's attributes, one per row."""
+    return one_hot_features(_leaves(spark, v), ID).select(ID, F.lit("attribute").alias("block"), "feature", "value")
 
 
 def attribute_ridge_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ridge (alpha 1, intercept free) of stars on one-hot attributes."""
-    rows = checkpointed(spark, _attribute_rows(spark, venues(spark, data_dir)))
-    return _ridge_predictions(spark, rows, alpha)
+    v = venues(spark, data_dir)
+    return _ridge_predictions(spark, v, checkpointed(spark, _attribute_features(spark, v)), alpha)
+
+
+# --------------------------------------------------------- feature matrix
+
+
+def venue_feature_matrix(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Categories and attributes of all venues as sparse rows over one saved vocabulary.
+
+    The vocabulary goes to ``vocabulary_dir``; :func:`apply_vocabulary` numbers other venues by it.
+    """
+    v = venues(spark, data_dir)
+    features = checkpointed(spark, _category_features(v).unionByName(_attribute_features(spark, v)))
+    path = vocabulary_dir or fresh_path(spark, "vocabularies", "venues")
+    vocabulary(features, BLOCKS).write.parquet(path)
+    return _feature_matrix(spark, v, features, path)
+
+
+def apply_vocabulary(spark: SparkSession, v: DataFrame, vocabulary_dir: str) -> DataFrame:
+    """Sparse rows of the venues ``v`` over a vocabulary saved earlier; unseen features are ignored."""
+    return _feature_matrix(spark, v, _category_features(v).unionByName(_attribute_features(spark, v)), vocabulary_dir)
+
+
+def _feature_matrix(spark: SparkSession, v: DataFrame, features: DataFrame, vocabulary_dir: str) -> DataFrame:
+    vocab = spark.read.parquet(vocabulary_dir)
+    return sparse_rows(v.select(ID), features, vocab, ID).select(ID, F.lit(vocab.count()).cast("int").alias("size"), "indices", "values")
 
 
 # ------------------------------------------------------- model comparison
@@ -303,35 +322,15 @@ def star_rolling_mean(
 # ------------------------------------------------------------ extensions
 
 
-def _fold_ridge(spark: SparkSession, rows: DataFrame, alpha: float, out: str) -> tuple[DataFrame, DataFrame]:
-    """Out-of-fold and full-data ridge predictions from one pass of per-fold
-    statistics: fold f uses the total minus fold f, the full fit the total."""
-    vocab = ridge.vocabulary(rows)
-    per_fold = ridge.ridge_stats(rows, vocab, label="stars", group="fold")
-    all_stats = ridge.total(per_fold)
-    fits = {fold: ridge.solve(all_stats - s, alpha) for fold, s in per_fold.items()}
-    fits[-1] = ridge.solve(all_stats, alpha)
-    weights = [(fold, name, float(x)) for fold, (_, w) in fits.items() for name, x in zip(vocab, w)]
-    wt = spark.createDataFrame(weights, "_fit long, _f string, _w double")
-    it = spark.createDataFrame([(fold, float(b)) for fold, (b, _) in fits.items()], "_fit long, _b double")
-    # (folds + 1) x vocabulary rows: bounded by the vocabulary cap.
-
-    def score(fit_col: F.Column) -> DataFrame:
-        keyed = rows.select(ID, fit_col.alias("_fit"), "features")
-        contrib = (
-            keyed.select(ID, "_fit", F.explode("features").alias("_f", "_x"))
-            .join(F.broadcast(wt), ["_fit", "_f"])
-            .groupBy(ID)
-            .agg(F.sum(F.col("_x") * F.col("_w")).alias("_s"))
-        )
-        return (
-            keyed.select(ID, "_fit")
-            .join(F.broadcast(it), "_fit")
-            .join(contrib, ID, "left")
-            .select(ID, (F.col("_b") + F.coalesce(F.col("_s"), F.lit(0.0))).alias(out))
-        )
-
-    return score(F.col("fold")), score(F.lit(-1).cast("long"))
+def _fold_ridge(spark: SparkSession, v: DataFrame, features: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold and full-data ridge predictions, all fitted in the same passes."""
+    rows, vocab = _ridge_rows(spark, v.select(ID, "stars", "fold"), features)
+    fits = ridge.fit(rows, vocab, label="stars", fold="fold")
+    place = {f.left_out: i for i, f in enumerate(fits)}
+    by_fold = F.create_map(*[F.lit(x) for f, i in place.items() if f is not None for x in (f, i)])
+    scored = checkpointed(spark, rows.select(ID, "fold", ridge.predictions(fits).alias("fits")))
+    return (scored.select(ID, F.col("fits")[by_fold[F.col("fold").cast("int")]].alias(out)),
+            scored.select(ID, F.col("fits")[place[None]].alias(out)))
 
 
 def _base_predictions(
@@ -373,12 +372,8 @@ def _base_predictions(
         nn = nearest_neighbours(spark, v, v, LOCATION, 27, ID, ID, "stars", block, block)
         return labels_by_rank(nn, ID).select(ID, mean_of_first(F.col("labels"), 27).alias("knn_pred"))
 
-    cat_rows = checkpointed(
-        spark, v.select(ID, "stars", "fold", category_indicator_map(F.col("categories")).alias("features"))
-    )
-    cat_oof, cat_full = _fold_ridge(spark, cat_rows, 1.0, "category_pred")
-    att_rows = checkpointed(spark, _attribute_rows(spark, v).join(v.select(ID, "fold"), ID))
-    att_oof, att_full = _fold_ridge(spark, att_rows, 1.0, "attribute_pred")
+    cat_oof, cat_full = _fold_ridge(spark, v, _category_features(v), "category_pred")
+    att_oof, att_full = _fold_ridge(spark, v, checkpointed(spark, _attribute_features(spark, v)), "attribute_pred")
 
     def assemble(city: DataFrame, near: DataFrame, cat: DataFrame, att: DataFrame) -> DataFrame:
         return (
@@ -412,11 +407,8 @@ def residual_star_model(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     the prediction is the sum of the two."""
     v = venues(spark, data_dir)
     first = _city_model(spark, data_dir).transform(v).select(ID, F.col("prediction").alias("first"))
-    rows = checkpointed(
-        spark,
-        _category_rows(v).join(first, ID).withColumn("stars", F.col("stars") - F.col("first")),
-    )
-    second = _ridge_predictions(spark, rows, alpha, out="second")
+    left = v.join(first, ID).select(ID, (F.col("stars") - F.col("first")).alias("stars"))
+    second = _ridge_predictions(spark, left, _category_features(v), alpha, out="second")
     return first.join(second, ID).select(ID, (F.col("first") + F.col("second")).alias("prediction"))
 
 

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.functions.nested import attribute_leaves, one_hot_features, resolve_paths
-from fieldwork.operators import ridge
 from fieldwork.plans import venues as q
 from fieldwork.plans import venues_sql as sql
 from tests.compare import assert_same, duck
@@ -149,19 +148,6 @@ def test_category_ridge_matches_closed_form(spark, sf001):
         assert got[k] == pytest.approx(p, abs=1e-8)
 
 
-def test_ridge_fold_statistics_add_up(spark):
-    rows = spark.createDataFrame(
-        [(i, float(i % 5), {"a": 1.0, "b": float(i % 3)} if i % 2 else {"c": 2.0}, i % 3) for i in range(40)],
-        "id int, label double, features map<string,double>, fold int",
-    )
-    vocab = ridge.vocabulary(rows)
-    per = ridge.ridge_stats(rows, vocab, group="fold")
-    whole = ridge.ridge_stats(rows, vocab)[0]
-    summed = ridge.total(per)
-    assert summed.n == whole.n == 40
-    assert np.allclose(summed.sxx, whole.sxx) and np.allclose(summed.sxy, whole.sxy)
-
-
 # ----------------------------------------------------------- comparisons
 
 
