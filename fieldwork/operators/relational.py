@@ -7,7 +7,7 @@ key that holds a large share of the rows from landing whole on one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -99,3 +99,16 @@ def sum_statistics(partial: DataFrame, size: int) -> dict[int, np.ndarray]:
         out[int(key)] = np.zeros(size)
         out[int(key)][pos[keys == key]] = values[keys == key]
     return out
+
+
+def sum_parts(rows: DataFrame, size: int, part: Callable[[pd.DataFrame], Mapping[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """Add up what ``part`` gives for every batch of ``rows``: arrays of ``size`` by integer key."""
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, values in part(batch).items():
+                sums[key] = sums.get(key, 0) + values
+        yield statistic_rows(sums)
+
+    return sum_statistics(rows.mapInPandas(per_task, STATISTICS), size)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.operators.relational import STATISTICS, statistic_rows, sum_statistics
+from fieldwork.operators.relational import sum_parts
 from fieldwork.session import checkpointed
 
 #: Features whose part of the system is inverted to steer the search; it does not change the result.
@@ -60,16 +60,15 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sums(blocks: DataFrame, size: int, part: Callable[[_Block], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
     """Add up what ``part`` gives for every block: arrays of ``size`` by key."""
 
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def of_batch(batch: pd.DataFrame) -> dict[int, np.ndarray]:
         sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for y, fold, row, column, value in batch.itertuples(index=False):
-                ints = [np.frombuffer(b, "int64") for b in (fold, row, column)]
-                for key, values in part(_Block(np.frombuffer(y), *ints, np.frombuffer(value))).items():
-                    sums[key] = sums.get(key, 0) + values
-        yield statistic_rows(sums)
-
-    return sum_statistics(blocks.mapInPandas(per_task, STATISTICS), size)
+        for y, fold, row, column, value in batch.itertuples(index=False):
+            ints = [np.frombuffer(b, "int64") for b in (fold, row, column)]
+            for key, values in part(_Block(np.frombuffer(y), *ints, np.frombuffer(value))).items():
+                sums[key] = sums.get(key, 0) + values
+        return sums
+
+    return sum_parts(blocks, size, of_batch)
 
 
 def fit(rows: DataFrame, vocab: DataFrame, alphas: Sequence[float] = (1.0,), label: str = "label",

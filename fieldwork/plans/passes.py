@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions.distributions import chi2_upper, t_p_value
+from fieldwork.functions.distributions import chi2_upper, normal_two_sided, t_p_value
 from fieldwork.operators import graph
 from fieldwork.operators.linear import (
     aliased,
     design,
+    expand,
     fit_glm,
     fit_ols,
     safe_exp,
@@ -26,6 +27,7 @@ from fieldwork.operators.linear import (
 )
 from fieldwork.operators.ordinal import seeded_split
 from fieldwork.operators.profile import profile_intervals
+from fieldwork.operators.separation import finite_estimates
 from fieldwork.session import checkpointed, input_tag, work_path
 from fieldwork.sources.tables import read_table
 
@@ -270,13 +272,26 @@ def _full_logit(spark: SparkSession, data_dir: str):
     return rows, d, fit_glm(d, "binomial", drop=drop), drop
 
 
+def _finite_logit(spark: SparkSession, data_dir: str) -> tuple[list[str], list, list]:
+    """Terms, estimates and standard errors of the full logit, null where the
+    data do not limit the estimate or the term is aliased."""
+    _, d, fit, drop = _full_logit(spark, data_dir)
+    kept = without(d, drop)
+    start = dict(zip(fit.terms, fit.estimate))
+    terms = ["intercept", *kept.terms]
+    estimate, std_error = finite_estimates(kept, [start[t] for t in terms])
+    return fit.terms, expand(fit.terms, terms, estimate), expand(fit.terms, terms, std_error)
+
+
 def win_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficient table of the full logit of win on network measures and team."""
-    _, _, fit, _ = _full_logit(spark, data_dir)
-    rows = [
-        (t, safe_float(e), safe_float(s), safe_float(z), safe_float(p))
-        for t, e, s, z, p in zip(fit.terms, fit.estimate, fit.std_error, fit.stat, fit.p_value)
-    ]
+    """Coefficient table of the full logit of win on network measures and team.
+
+    A team that only won or only lost has no finite coefficient and gets nulls.
+    """
+    rows = []
+    for term, estimate, error in zip(*_finite_logit(spark, data_dir)):
+        z = estimate / error if estimate is not None and error else None
+        rows.append((term, estimate, error, z, None if z is None else normal_two_sided(z)))
     return table(spark, rows, "term string, estimate double, std_error double, z_value double, p_value double")
 
 
@@ -292,9 +307,9 @@ def win_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fit, _ = _full_logit(spark, data_dir)
-    rows = [(t, safe_exp(e)) for t, e in zip(fit.terms, fit.estimate)]
-    return table(spark, rows, "term string, exp_estimate double")
+    """Exponentiated coefficients of the full logit; null where the coefficient is."""
+    terms, estimate, _ = _finite_logit(spark, data_dir)
+    return table(spark, [(t, safe_exp(e)) for t, e in zip(terms, estimate)], "term string, exp_estimate double")
 
 
 def win_confidence_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
