@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,3 +138,31 @@ def adjacency(edges: DataFrame, strength: DataFrame, keys: Sequence[str]) -> Dat
     return pairs.join(edges, [*keys, "passer", "receiver"], "left").select(
         *keys, "passer", "receiver", F.coalesce(F.col("weight"), F.lit(0)).cast("bigint").alias("weight")
     )
+
+
+def importance(edges: DataFrame, keys: Sequence[str], damping: float = 0.85) -> DataFrame:
+    """Where a random walk along the edges of each graph spends its time.
+
+    From a player the walk follows an edge with a chance in proportion to its
+    weight; with chance ``1 - damping``, and from players without outgoing
+    edges, it goes on anywhere. Each graph's edges are walked in one task, in
+    memory that grows with the number of its different edges.
+    """
+    keys = list(keys)
+
+    def walked(graph: pd.DataFrame) -> pd.DataFrame:
+        players, ends = np.unique(np.concatenate([graph["passer"], graph["receiver"]]).astype(str), return_inverse=True)
+        source, target = np.split(ends, 2)
+        n, weight = len(players), graph["weight"].to_numpy(float)
+        out = np.bincount(source, weight, n)
+        share = weight / out[source]
+        rank, before = np.full(n, 1 / n), np.zeros(n)
+        while np.abs(rank - before).sum() > 1e-14:
+            before = rank
+            followed = np.bincount(target, share * rank[source], n)
+            rank = (1 - damping) / n + damping * (followed + rank[out == 0].sum() / n)
+            rank = rank / rank.sum()
+        return pd.DataFrame({k: graph[k].iloc[0] for k in keys} | {"player": players, "importance": rank})
+
+    fields = ", ".join(f"`{k}` {edges.schema[k].dataType.simpleString()}" for k in keys)
+    return edges.groupBy(*keys).applyInPandas(walked, f"{fields}, player string, importance double")

@@ -14,6 +14,7 @@ counts distinct rows. The jobs build on three shared plans:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from fieldwork.operators.relational import (
     latest_per_key,
     with_lift,
 )
-from fieldwork.session import work_path
+from fieldwork.session import input_tag, work_path
 from fieldwork.sources.tables import WEBEXTRACT, read_table
 
 INSPECTION = ["camis", "inspdate"]
@@ -119,7 +120,7 @@ def inspection_extract_ingest(
     """Load the extract with its declared schema, set aside rows without an
     inspection key, drop exact repeats and write a table partitioned by
     inspection year (overwritten on every run). Returns the written table."""
-    out = out_dir or work_path(spark, "inspections", "extract")
+    out = out_dir or work_path(spark, "inspections", f"extract-{input_tag(data_dir)}")
     raw = read_table(spark, data_dir, "webextract")
     reason = (
         F.when(F.col("camis").isNull(), F.lit("missing camis"))
@@ -161,7 +162,7 @@ def unscored_inspections(
     """
     rows = distinct_extract(spark, data_dir)
     keys = _unscored_keys(rows)
-    out = cleaned_dir or work_path(spark, "inspections", "cleaned_extract")
+    out = cleaned_dir or work_path(spark, "inspections", f"cleaned_extract-{input_tag(data_dir)}")
     rows.join(keys.select(*INSPECTION), INSPECTION, "left_anti").write.mode(
         "overwrite"
     ).parquet(out)
@@ -336,18 +337,13 @@ def current_violation_codes(
     return current_codes(read_table(spark, data_dir, "violations"), after)
 
 
-def cuisine_violation_rate(
-    spark: SparkSession, data_dir: str, min_days: float = 30, min_events: int = 100
-) -> DataFrame:
-    """Violations per restaurant-year per cuisine, ascending by rate.
-
-    Exposure is each restaurant's inspection span with a ``min_days`` floor; a
-    restaurant belongs to the cuisine of its latest row with a cuisine code.
-    """
+def _exposed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant with a cuisine: that of its latest row with one, its
+    violations and the days between its first and last inspection."""
     latest_cuisine = F.max(
         F.when(F.col("cuisinecode").isNotNull(), F.struct("inspdate", "cuisinecode"))
     )
-    per_restaurant = (
+    return (
         cleaned_extract(spark, data_dir)
         .groupBy("camis")
         .agg(
@@ -357,21 +353,26 @@ def cuisine_violation_rate(
             latest_cuisine.alias("c"),
         )
         .filter(F.col("c").isNotNull())
-        .select(
-            F.col("c.cuisinecode").alias("cuisinecode"),
-            "violations",
-            F.greatest(days_between("first_date", "last_date"), F.lit(float(min_days))).alias(
-                "exposure"
-            ),
-        )
+        .select(F.col("c.cuisinecode").alias("cuisinecode"), "violations",
+                days_between("first_date", "last_date").alias("span"))
     )
+
+
+def cuisine_violation_rate(
+    spark: SparkSession, data_dir: str, min_days: float = 30, min_events: int = 100
+) -> DataFrame:
+    """Violations per restaurant-year per cuisine, ascending by rate.
+
+    Exposure is each restaurant's inspection span with a ``min_days`` floor.
+    """
     cuisine = read_table(spark, data_dir, "cuisine")
     return (
-        per_restaurant.groupBy("cuisinecode")
+        _exposed(spark, data_dir)
+        .groupBy("cuisinecode")
         .agg(
             F.count(F.lit(1)).alias("restaurants"),
             F.sum("violations").cast("bigint").alias("violations"),
-            (F.sum("exposure") / 365.0).alias("restaurant_years"),
+            (F.sum(F.greatest("span", F.lit(float(min_days)))) / 365.0).alias("restaurant_years"),
         )
         .filter(F.col("violations") >= min_events)
         .withColumn("rate", F.try_divide(F.col("violations"), F.col("restaurant_years")))
@@ -381,6 +382,24 @@ def cuisine_violation_rate(
     )
 
 
+def cuisine_rate_with_floor_sensitivity(
+    spark: SparkSession, data_dir: str, floors: Sequence[int] = (0, 30, 90, 365), min_events: int = 100
+) -> DataFrame:
+    """The violation rate of every cuisine under several exposure floors side by side."""
+    rates = [
+        F.try_divide(F.sum("violations"), F.sum(F.greatest("span", F.lit(float(d)))) / 365.0).alias(f"rate_{d}")
+        for d in floors
+    ]
+    return (
+        _exposed(spark, data_dir)
+        .groupBy("cuisinecode")
+        .agg(F.count(F.lit(1)).alias("restaurants"), F.sum("violations").alias("violations"), *rates)
+        .filter(F.col("violations") >= min_events)
+        .join(read_table(spark, data_dir, "cuisine"), "cuisinecode", "left")
+        .select("cuisinecode", "codedesc", "restaurants", "violations", *[f"rate_{d}" for d in floors])
+    )
+
+
 def cuisine_violation_lift(
     spark: SparkSession,
     data_dir: str,

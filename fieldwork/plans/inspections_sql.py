@@ -179,3 +179,17 @@ WHERE l.cuisinecode IS NOT NULL
 GROUP BY l.cuisinecode, c.codedesc
 ORDER BY mean_score, l.cuisinecode
 """
+
+CUISINE_RATE_WITH_FLOOR_SENSITIVITY_SQL = f"""
+WITH {_CLEANED},
+r AS (
+  SELECT count(violcode) AS violations, (epoch_us(max(inspdate)) - epoch_us(min(inspdate))) / 86400000000.0 AS span,
+         arg_max(cuisinecode, (inspdate, cuisinecode)) FILTER (WHERE cuisinecode IS NOT NULL) AS cuisinecode
+  FROM cleaned GROUP BY camis
+)
+SELECT r.cuisinecode, any_value(codedesc) AS codedesc, count(*)::BIGINT AS restaurants, sum(violations)::BIGINT AS violations,
+       sum(violations) / nullif(sum(span) / 365, 0) AS rate_0, sum(violations) / (sum(greatest(span, 30)) / 365) AS rate_30,
+       sum(violations) / (sum(greatest(span, 90)) / 365) AS rate_90, sum(violations) / (sum(greatest(span, 365)) / 365) AS rate_365
+FROM r LEFT JOIN cuisine c ON r.cuisinecode = c.cuisinecode
+WHERE r.cuisinecode IS NOT NULL GROUP BY r.cuisinecode HAVING sum(violations) >= 100
+"""

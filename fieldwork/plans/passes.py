@@ -109,6 +109,12 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_pass_importance(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """How central each player is to a team's passing in each match; passes
+    from central players count for more."""
+    return graph.importance(edges(spark, data_dir), GRAPH, damping)
+
+
 def team_strength_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.strength_summary(_strength(spark, data_dir), GRAPH)
 
@@ -172,7 +178,7 @@ def match_win_labels(
 ) -> DataFrame:
     """Win label per team and match; a draw is a home win. Matches with
     conflicting results are written to a quarantine table instead."""
-    out = quarantine_dir or work_path(spark, "passes", "conflicting_matches")
+    out = quarantine_dir or work_path(spark, "passes", f"conflicting_matches-{input_tag(data_dir)}")
     (
         _versions(spark, data_dir).filter(F.col("versions") > 1)
         .select("matchid", "versions", "rows", F.lit("conflicting results").alias("reason"))
@@ -202,7 +208,7 @@ def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_network_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the modelling table; returns the written table."""
-    out = out_dir or work_path(spark, "passes", "team_features")
+    out = out_dir or work_path(spark, "passes", f"team_features-{input_tag(data_dir)}")
     network_features(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

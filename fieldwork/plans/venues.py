@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from fieldwork.operators.features import sparse_rows, vocabulary
 from fieldwork.operators.group_mean import GroupMeanModel, GroupMeanRegressor
 from fieldwork.operators.knn import labels_by_rank, mean_of_first, nearest_neighbours
 from fieldwork.operators.linear import design, fit_ols
-from fieldwork.operators.ordinal import seeded_key, seeded_split, with_position
-from fieldwork.session import checkpointed, fresh_path, work_path
+from fieldwork.operators.ordinal import contiguous_folds, seeded_key, seeded_split, with_position
+from fieldwork.operators.star_stages import AttributeFeatures, NearestMeanRegressor, RidgeRegressor
+from fieldwork.session import checkpointed, fresh_path, input_tag, work_path
 from fieldwork.sources.tables import read_table
 
 ID = "business_id"
@@ -48,7 +50,7 @@ def venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed venue table; records whose attributes are not a JSON object are
     written to a quarantine table with the reason. Returns the written table."""
-    out = out_dir or work_path(spark, "venues", "typed")
+    out = out_dir or work_path(spark, "venues", f"typed-{input_tag(data_dir)}")
     raw = venues(spark, data_dir)
     parsed = F.try_parse_json("attributes")
     reason = F.when(F.col("attributes").isNull(), F.lit(None)).when(
@@ -148,6 +150,12 @@ def category_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select(ID, "category", "idf", (F.col("idf") / norm).alias("weight"))
 
 
+def venue_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories with their venues and these venues' mean stars."""
+    listed = venues(spark, data_dir).select("stars", F.explode(distinct_categories(F.col("categories"))).alias("category"))
+    return listed.groupBy("category").agg(F.count(F.lit(1)).alias("venues"), F.avg("stars").alias("mean_stars"))
+
+
 def _category_features(v: DataFrame) -> DataFrame:
     """One row per venue and distinct category, with value 1."""
     return v.select(ID, F.lit("category").alias("block"), F.explode(distinct_categories(F.col("categories"))).alias("feature"),
@@ -262,6 +270,63 @@ def venue_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# What each venue's row becomes on its way through the star model.
+_CATEGORY_MAP = """
+SELECT *, map_from_arrays(_listed, transform(_listed, c -> 1.0D)) AS category_features
+FROM (SELECT *, array_distinct(filter(coalesce(categories, array()), c -> c IS NOT NULL)) AS _listed FROM __THIS__)
+"""
+_AVERAGE = """
+SELECT *, aggregate(_given, 0.0D, (a, x) -> a + x) / size(_given) AS prediction, size(_given) AS models
+FROM (SELECT *, filter(array(city_pred, knn_pred, category_pred, attribute_pred), x -> x IS NOT NULL) AS _given FROM __THIS__)
+"""
+
+
+def star_model(k: int = 27, alpha: float = 1.0) -> Pipeline:
+    """The four base models and the average of those that give a prediction, from raw venue records."""
+    ends = {"idCol": ID, "labelCol": "stars"}
+    return Pipeline(stages=[
+        SQLTransformer(statement=_CATEGORY_MAP),
+        AttributeFeatures(idCol=ID, inputCols=["attributes"], outputCol="attribute_features"),
+        RidgeRegressor(inputCols=["category_features"], outputCol="category_pred", alpha=alpha, **ends),
+        RidgeRegressor(inputCols=["attribute_features"], outputCol="attribute_pred", alpha=alpha, **ends),
+        GroupMeanRegressor(groupCol="city", labelCol="stars", predictionCol="city_pred"),
+        NearestMeanRegressor(inputCols=LOCATION, outputCol="knn_pred", k=k, **ends),
+        SQLTransformer(statement=_AVERAGE),
+    ])
+
+
+def fit_star_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit :func:`star_model` on all venues and save it whole."""
+    star_model().fit(checkpointed(spark, venues(spark, data_dir))).save(path)
+
+
+def score_venues(records: DataFrame, path: str) -> DataFrame:
+    """Stars that a saved star model expects for raw venue records, and how many base models say so."""
+    return PipelineModel.load(path).transform(records.drop("stars")).select(ID, "prediction", "models")
+
+
+def full_star_model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score all venues with the model saved in ``model_dir``; without one, a new model is fitted and saved first."""
+    path = model_dir or fresh_path(spark, "models", "stars")
+    if model_dir is None:
+        fit_star_model(spark, data_dir, path)
+    return score_venues(venues(spark, data_dir), path)
+
+
+def star_model_cv_errors(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+    """Cross-validated RMSE of each base model and of their average, over contiguous folds by id."""
+    v = contiguous_folds(venues(spark, data_dir), [ID], folds)
+    held_out, _ = _fold_predictions(spark, checkpointed(spark, v.withColumn("fold", F.col("fold").cast("long"))))
+    given = F.array_compact(F.array(*[f"{m}_pred" for m in MODELS]))
+    average = F.aggregate(given, F.lit(0.0), lambda a, x: a + x) / F.nullif(F.size(given), F.lit(0))
+    each = F.array(*[F.struct(F.lit(m).alias("model"), c.alias("pred")) for m, c in
+                     [*((m, F.col(f"{m}_pred")) for m in MODELS), ("average", average)]])
+    errors = held_out.select("fold", "stars", F.inline(each)).filter(F.col("pred").isNotNull())
+    e = F.col("stars") - F.col("pred")
+    per_fold = errors.groupBy("model", "fold").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"))
+    return per_fold.groupBy("model").agg(F.sum("n").alias("predicted"), F.avg("rmse").alias("mean_rmse"))
+
+
 def star_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample MAE, MSE, RMSE, R squared and relative loss per base model."""
     feats = checkpointed(spark, venue_model_features(spark, data_dir))
@@ -336,12 +401,19 @@ def _fold_ridge(spark: SparkSession, v: DataFrame, features: DataFrame, out: str
 def _base_predictions(
     spark: SparkSession, v: DataFrame, folds: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Out-of-fold and full-data predictions of the four base models; each
-    statistic is computed once and serves both (knn falls back to city)."""
+    """:func:`_fold_predictions` over random folds; without coordinates the
+    city's prediction stands in for the neighbours'."""
     v = checkpointed(
         spark, v.withColumn("fold", F.pmod(seeded_key(seed, ID), F.lit(folds)).cast("long"))
     )
-    fold_ids = F.explode(F.sequence(F.lit(0), F.lit(folds - 1)).cast("array<long>")).alias("fold")
+    return tuple(p.withColumn("knn_pred", F.coalesce("knn_pred", "city_pred")) for p in _fold_predictions(spark, v))
+
+
+def _fold_predictions(spark: SparkSession, v: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold and full-data predictions of the four base models for
+    venues with a ``fold``; each statistic is computed once and serves both."""
+    folds = F.array(*[F.lit(r.fold) for r in v.select("fold").distinct().collect()]).cast("array<long>")
+    fold_ids = F.explode(folds).alias("fold")
     per = v.filter(F.col("city").isNotNull()).groupBy("fold", "city").agg(
         F.sum("stars").alias("s"), F.count(F.lit(1)).alias("c")
     )
@@ -377,12 +449,11 @@ def _base_predictions(
 
     def assemble(city: DataFrame, near: DataFrame, cat: DataFrame, att: DataFrame) -> DataFrame:
         return (
-            v.select(ID, "stars")
+            v.select(ID, "stars", "fold")
             .join(city, ID, "left")
             .join(near, ID, "left")
             .join(cat, ID, "left")
             .join(att, ID, "left")
-            .withColumn("knn_pred", F.coalesce("knn_pred", "city_pred"))
         )
 
     return (
@@ -417,6 +488,8 @@ def forest_star_model(spark: SparkSession, data_dir: str, trees: int = 50, seed:
     the nearest-neighbour model); null for venues without coordinates."""
     v = venues(spark, data_dir)
     located = checkpointed(spark, v.dropna(subset=LOCATION).select(ID, *LOCATION, "stars"))
+    if located.isEmpty():
+        return v.select(ID, F.lit(None).cast("double").alias("prediction"))
     frame = VectorAssembler(inputCols=LOCATION, outputCol="features").transform(located)
     model = RandomForestRegressor(
         featuresCol="features", labelCol="stars", numTrees=trees, maxDepth=8, seed=seed

@@ -58,3 +58,9 @@ d AS (
 p AS (SELECT business_id, avg(stars) AS prediction FROM d WHERE r <= 27 GROUP BY business_id)
 SELECT venues.business_id, p.prediction FROM venues LEFT JOIN p USING (business_id)
 """
+
+VENUE_CATEGORY_VOCABULARY_SQL = """
+SELECT category, count(*)::BIGINT AS venues, avg(stars) AS mean_stars
+FROM (SELECT stars, unnest(list_distinct(categories)) AS category FROM venues)
+WHERE category IS NOT NULL GROUP BY category
+"""

@@ -2,6 +2,7 @@ import pytest
 
 from fieldwork.plans import inspections as q
 from fieldwork.plans import inspections_sql as sql
+from fieldwork.plans import passes, venues
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -19,6 +20,7 @@ CASES = [
     (q.cuisine_violation_lift, sql.CUISINE_VIOLATION_LIFT_SQL),
     (q.cuisine_conditional_frequency, sql.CUISINE_CONDITIONAL_FREQUENCY_SQL),
     (q.cuisine_score_report, sql.CUISINE_SCORE_REPORT_SQL),
+    (q.cuisine_rate_with_floor_sensitivity, sql.CUISINE_RATE_WITH_FLOOR_SENSITIVITY_SQL),
 ]
 
 
@@ -27,3 +29,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, reference):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), reference)
+
+
+def test_results_of_one_input_survive_a_run_on_another(spark, sf0001, sf001):
+    for job in (q.inspection_extract_ingest, venues.venue_ingest, passes.team_network_features):
+        first = job(spark, sf0001)
+        size = first.count()
+        assert job(spark, sf001).count() > size
+        assert len(first.collect()) == size

@@ -218,3 +218,30 @@ def test_aliased_terms_get_nulls(spark):
     assert ols.estimate[1] is not None
     glm = fit_glm(d, "binomial")
     assert glm.estimate[2] is None and glm.rank == 3
+
+
+def test_golden_importance(spark):
+    from fieldwork.operators.graph import importance
+
+    rows = [("m", "A", "B", 4), ("m", "B", "A", 1), ("m", "B", "C", 2), ("m", "C", "A", 1), ("m", "A", "D", 1), ("one", "X", "X", 3)]
+    edges = spark.createDataFrame(rows, "match string, passer string, receiver string, weight long")
+    for scale in (1, 7):
+        got = importance(edges.withColumn("weight", F.col("weight") * scale), ["match"]).collect()
+        assert {(r.match, r.player): round(r.importance, 6) for r in got} == {
+            ("m", "A"): 0.346051, ("m", "B"): 0.298808, ("m", "C"): 0.232818, ("m", "D"): 0.122322, ("one", "X"): 1.0}
+
+
+def test_importance_solves_its_equations(spark, sf0001):
+    edges = q.edges(spark, sf0001).toPandas()
+    got = q.player_pass_importance(spark, sf0001).toPandas()
+    assert set(zip(got.matchid, got.teamid, got.player)) == {
+        (r.matchid, r.teamid, r.player) for r in q.match_players(spark, sf0001).collect()}
+    for key, g in got.groupby(["matchid", "teamid"]):
+        e = edges[(edges.matchid == key[0]) & (edges.teamid == key[1])]
+        players = list(g.player)
+        w = np.zeros((len(players),) * 2)
+        for a, b, n in zip(e.passer, e.receiver, e.weight):
+            w[players.index(a), players.index(b)] = n
+        walk = np.where(w.sum(axis=1, keepdims=True) > 0, w / np.maximum(w.sum(axis=1, keepdims=True), 1), 1 / len(players))
+        want = np.linalg.solve(np.eye(len(players)) - 0.85 * walk.T, np.full(len(players), 0.15 / len(players)))
+        np.testing.assert_allclose(g.importance, want, atol=1e-10)

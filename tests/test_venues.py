@@ -14,6 +14,7 @@ CASES = [
     (q.city_mean_model, sql.CITY_MEAN_MODEL_SQL),
     (q.city_model_batch_scoring, sql.CITY_MEAN_MODEL_SQL),
     (q.category_indicators, sql.CATEGORY_INDICATORS_SQL),
+    (q.venue_category_vocabulary, sql.VENUE_CATEGORY_VOCABULARY_SQL),
     (q.category_tfidf, sql.CATEGORY_TFIDF_SQL),
     (q.star_rolling_mean, sql.STAR_ROLLING_MEAN_SQL),
     (q.venue_knn_stars, sql.VENUE_KNN_STARS_SQL),
@@ -194,3 +195,13 @@ def test_stacked_full_predictions_use_the_base_models(spark, sf001):
         assert r.knn_pred == pytest.approx(f.knn_pred if f.knn_pred is not None else f.city_pred)
     assert oof.count() == full.count() == len(feats)
     assert q.stacked_star_model(spark, sf001).filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_venues_without_any_coordinates(spark, sf0001, tmp_path):
+    v = spark.read.parquet(f"{sf0001}/venues.parquet").limit(10)
+    nowhere = v.withColumns({c: F.lit(None).cast("double") for c in q.LOCATION})
+    nowhere.write.parquet(f"{tmp_path}/venues.parquet")
+    for job in (q.venue_knn_stars, q.forest_star_model):
+        assert [r.prediction for r in job(spark, str(tmp_path)).collect()] == [None] * 10
+    assert q.venue_model_features(spark, str(tmp_path)).filter("knn_pred is null and city_pred is not null").count() == 10
+    assert q.knn_k_sweep(spark, str(tmp_path)).count() == 0
