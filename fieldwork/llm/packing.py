@@ -1,21 +1,18 @@
 """Pack documents into training sequences with their lexical neighbours.
 
 Documents are tokenized once. Whole windows are cut from long ones on the
-spot. For what is left over, a BM25 index over the whole corpus finds, for each
-seed document, the unused neighbours that fill its window. The last neighbour is
-cut to fit and its rest seeds another window, so windows are full.
-
-The search runs in rounds. In each, a quarter of the unused documents are seeds;
-every block of the index scores all of them, the best of all blocks are merged
-per seed, and one task deals documents out in the order of the seeds. It only
-handles keys and lengths. A seed whose neighbours went to others waits for a
-later round, where lists are longer. The last few documents are packed one seed
-after the other.
+spot. What is left over is dealt into shards by content: a document's place
+follows from a few of its terms, drawn by a hash that favours rare ones, so
+documents that share much of their rare wording get the same draw and lie side
+by side. Each shard has a BM25 index. A seed document's window is filled with
+the best unused neighbours; the last one is cut to fit, and its rest seeds the
+next window, so windows are full.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,33 +23,42 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldwork.llm.workspace import Workspace
 
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: So many unused documents are packed by one task, without further rounds.
-SHARD_DOCS = 2048
-#: Documents per block of the index, and seeds per block of queries.
-BLOCK_DOCS = 4_096
-#: Seeds scored at once.
-BATCH = 512
-#: One document in a seed's list; the seed itself comes first, with an infinite score.
-FOUND = np.dtype([("seed", "<i8"), ("score", "<f4"), ("key", "<i8"), ("length", "<i8")])
-#: How the public vocabulary splits a text before it merges bytes.
+#: Terms that place a document.
+DRAWN = 4
+#: How the public vocabulary splits a text before it merges bytes, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+#: The fast encoder cannot split longer runs of blanks.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 
 @lru_cache(maxsize=1)
-def tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of ranks; strings of special tokens are ordinary text."""
+def fast_tokenizer(path: str) -> tiktoken.Encoding:
+    """Byte-level BPE from a file of ranks."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def encode(path: str, text: str | None) -> np.ndarray:
-    """Token ids of a text; none for null."""
-    return np.asarray(tokenizer(path).encode_to_numpy(text or "", disallowed_special=()), dtype=np.uint32)
+@lru_cache(maxsize=1)
+def tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(vocabulary: str, text: str | None) -> np.ndarray:
+    """Token ids of a text; none for null.
+
+    ``vocabulary`` is the path of the vocabulary's files without their endings:
+    ``.tiktoken`` (ranks) and ``.json``. Both give the same ids.
+    """
+    if text and LONG_BLANK.search(text):
+        return np.array(tokenizer(f"{vocabulary}.json").encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return np.asarray(fast_tokenizer(f"{vocabulary}.tiktoken").encode_to_numpy(text or "", allowed_special="all"), dtype=np.uint32)
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -69,95 +75,49 @@ def _ids(data: bytes, length: int) -> np.ndarray:
 
 
 class Shard:
-    """A BM25 index over some documents' ids; documents leave it as they are used."""
+    """A BM25 index over some documents' ids; documents leave it as they are used.
+
+    Terms of many documents are kept as rows of a dense matrix, the others as postings.
+    """
 
     def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        self.unused = np.ones(len(docs), dtype=bool)
-        lengths = np.fromiter(map(len, docs), np.int64, len(docs))
-        doc = np.repeat(np.arange(len(docs)), lengths)
+        n = len(docs)
+        self.unused = np.ones(n, dtype=bool)
+        lengths = np.fromiter(map(len, docs), np.int64, n)
+        doc = np.repeat(np.arange(n), lengths)
         pairs, tf = np.unique(np.concatenate(docs).astype(np.int64) << 32 | doc, return_counts=True)
-        term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
+        term, doc = pairs >> 32, pairs & 0xFFFFFFFF
         starts = np.flatnonzero(np.r_[True, term[1:] != term[:-1]])
         df = np.diff(np.r_[starts, len(term)])
-        idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
-        norm = k1 * (1 - b + b * lengths[self.doc] / lengths.mean())
-        self.weight = np.repeat(idf, df) * tf * (k1 + 1) / (tf + norm)
-        self.begin, self.end = np.repeat(starts, df), np.repeat(starts + df, df)
+        idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
+        weight = (np.repeat(idf, df) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[doc] / lengths.mean()))).astype(np.float32)
+        number = np.repeat(np.arange(len(df)), df)
         # Each document asks with all its terms that some other document has too.
-        shared = np.flatnonzero(self.end - self.begin > 1)
-        order = shared[np.argsort(self.doc[shared], kind="stable")]
-        self.query = np.split(order, np.searchsorted(self.doc[order], np.arange(1, len(docs))))
+        common, rare = df > max(1, n // 32), (df > 1) & (df <= max(1, n // 32))
+        row = np.cumsum(common) - 1
+        dense = common[number]
+        self.dense = np.zeros((int(common.sum()), n), np.float32)
+        self.dense[row[number[dense]], doc[dense]] = weight[dense]
+        self.rows = _by_document(doc[dense], row[number[dense]], n)
+        self.terms = _by_document(doc[rare[number]], number[rare[number]], n)
+        self.doc, self.weight, self.starts, self.df = doc, weight, starts, df
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share terms with the seed, best first."""
-        spans = [np.arange(self.begin[p], self.end[p]) for p in self.query[seed]]
-        postings = np.concatenate([np.zeros(0, np.int64), *spans])
-        scores = np.bincount(self.doc[postings], self.weight[postings], minlength=len(self.unused)) * self.unused
-        some = np.flatnonzero(scores)
-        yield from (int(d) for d in some[np.argsort(-scores[some], kind="stable")])
+        scores = self.dense[self.rows[seed]].sum(axis=0)
+        terms = self.terms[seed]
+        n = self.df[terms]
+        postings = np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(scores, self.doc[postings], self.weight[postings])
+        scores *= self.unused
+        least = np.partition(scores, -32)[-32] if len(scores) > 32 else 0.0
+        for some in (np.flatnonzero((scores >= least) & (scores > 0)), np.flatnonzero((scores < least) & (scores > 0))):
+            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
 
 
-class Block:
-    """A part of the corpus index that scores many seeds at once, by all their terms.
-
-    ``idf`` (by term) and ``mean_length`` are those of the whole corpus, so
-    scores of different blocks can be compared. Terms of many documents are
-    kept as a dense matrix, the others as postings.
-    """
-
-    def __init__(self, keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray, idf: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
-        self.order = np.argsort(keys)
-        self.keys, self.lengths = keys, lengths
-        self.width = -(-len(keys) // 32) * 32
-        pairs, tf = np.unique(ids.astype(np.int64) << 32 | np.repeat(np.arange(len(keys)), lengths), return_counts=True)
-        term, doc = pairs >> 32, pairs & 0xFFFFFFFF
-        weight = (idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[doc] / mean_length))).astype(np.float32)
-        df = np.bincount(term, minlength=len(idf))
-        common = np.flatnonzero(df > len(keys) / 16)
-        self.column = np.full(len(idf), -1)
-        self.column[common] = np.arange(len(common))
-        dense = self.column[term] >= 0
-        self.dense = np.zeros((len(common), self.width), np.float32)
-        self.dense[self.column[term[dense]], doc[dense]] = weight[dense]
-        self.doc, self.weight = doc[~dense], weight[~dense]
-        self.df = np.where(self.column < 0, df, 0)
-        self.begin = np.cumsum(self.df) - self.df
-
-    def search(self, seeds: np.ndarray, counts: np.ndarray, terms: np.ndarray, depth: int) -> np.ndarray:
-        """The best documents of each seed, until they have ``depth`` tokens together."""
-        row = np.repeat(np.arange(len(seeds)), counts)
-        column = self.column[terms]
-        asked = np.zeros((len(seeds), len(self.dense)), np.float32)
-        asked[row[column >= 0], column[column >= 0]] = 1
-        scores = asked @ self.dense
-        n = self.df[terms]
-        at = np.repeat(self.begin[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        np.add.at(scores.reshape(-1), np.repeat(row, n) * self.width + self.doc[at], self.weight[at])
-        place = self.order[np.minimum(np.searchsorted(self.keys, seeds, sorter=self.order), len(self.keys) - 1)]
-        own = np.flatnonzero(self.keys[place] == seeds)
-        scores[own, place[own]] = np.inf
-        out, open_, most = [], np.arange(len(seeds)), 4 + 2 * depth // max(1, int(self.lengths.mean()))
-        while len(open_):
-            some = scores if len(open_) == len(seeds) else scores[open_]
-            # The n-th largest of the maxima of disjoint groups is no larger than the n-th largest score.
-            tops = some.reshape(len(some), 32, -1).max(axis=1)
-            every = most >= tops.shape[1]
-            least = np.zeros(len(some), np.float32) if every else np.partition(tops, -most, axis=1)[:, -most]
-            seed, doc = np.divmod(np.flatnonzero((some >= least[:, None]) & (some > 0)), self.width)
-            found = np.empty(len(seed), FOUND)
-            found["seed"], found["score"], found["key"], found["length"] = seeds[open_[seed]], some[seed, doc], self.keys[doc], self.lengths[doc]
-            full = (np.bincount(seed, self.lengths[doc], len(open_)) >= depth) | every | (least <= 0)
-            out.append(best(found[full[seed]], depth))
-            open_, most = open_[~full], most * 4
-        return np.concatenate(out)
-
-
-def best(found: np.ndarray, depth: int) -> np.ndarray:
-    """Each seed's documents, best first, until they have ``depth`` tokens together."""
-    found = found[np.lexsort((found["key"], -found["score"], found["seed"]))]
-    before = np.cumsum(found["length"]) - found["length"]
-    first = np.flatnonzero(np.r_[True, found["seed"][1:] != found["seed"][:-1]][:len(found)])
-    return found[before - np.repeat(before[first], np.diff(np.r_[first, len(found)])) < depth]
+def _by_document(doc: np.ndarray, values: np.ndarray, n: int) -> list[np.ndarray]:
+    order = np.argsort(doc, kind="stable")
+    return np.split(values[order], np.searchsorted(doc[order], np.arange(1, n)))
 
 
 class _Packer:
@@ -201,22 +161,20 @@ class _Packer:
             self._emit(part)
         self.open, self.filled = [], 0
 
-    def placed(self) -> pd.DataFrame:
-        out = pd.DataFrame(self.done, columns=["key", "skip", "take", "sequence_id", "offset"], dtype="object")
-        self.done = []
-        return out
 
+def pack_shard(waiting: list[np.ndarray], names: list, packer: _Packer, first_key: int = 0) -> None:
+    """Pack documents (ids and name), one seed after the other.
 
-def pack_shard(waiting: list[tuple[int, np.ndarray]], packer: _Packer) -> None:
-    """Pack a few documents (key and ids), one seed after the other."""
-    shard = Shard([ids for _, ids in waiting])
+    A document of the seed's own name is a repeat of it and no neighbour; it
+    waits for a window of its own.
+    """
+    shard = Shard(waiting)
 
     def put(i: int) -> int:
         shard.unused[i] = False
-        key, ids = waiting[i]
-        rest = packer.add(key, 0, len(ids))
+        rest = packer.add(first_key + i, 0, len(waiting[i]))
         if rest:
-            packer.add(key, len(ids) - rest, rest)
+            packer.add(first_key + i, len(waiting[i]) - rest, rest)
         return rest
 
     for seed in range(len(waiting)):
@@ -226,6 +184,8 @@ def pack_shard(waiting: list[tuple[int, np.ndarray]], packer: _Packer) -> None:
         while source is not None and packer.filled:
             near = None
             for near in shard.neighbours(source):
+                if names[near] == names[source]:
+                    continue
                 if put(near) or not packer.filled:
                     break
             else:
@@ -233,75 +193,67 @@ def pack_shard(waiting: list[tuple[int, np.ndarray]], packer: _Packer) -> None:
             source = near  # a cut neighbour's rest has opened a window and gets neighbours of its own
 
 
-def deal(lists: Iterator[np.ndarray], packer: _Packer, depth: int) -> Iterator[pd.DataFrame]:
-    """Give each seed its best unused documents, one seed after the other.
+def rarities(df: np.ndarray, n: int) -> np.ndarray:
+    """A random place for every term, given the number of documents that hold it: the rarer, the earlier.
 
-    A list of fewer than ``depth`` tokens has all documents that share terms
-    with the seed; if they do not fill the window, it goes on with the next seed.
-    A cut document's rest has no sequence and stays unused.
+    Waiting times at a rate of the fourth power of the inverse document frequency. Terms of
+    one document only connect nothing and come last.
     """
-    used: set[int] = set()
-    for found in lists:
-        first = np.flatnonzero(np.r_[True, found["seed"][1:] != found["seed"][:-1]][:len(found)])
-        keys, lengths = found["key"].tolist(), found["length"].tolist()
-        for a, z in zip(first.tolist(), [*first[1:].tolist(), len(found)]):
-            if keys[a] in used:
-                continue
-            free = [i for i in range(a, z) if keys[i] not in used]
-            if sum(lengths[i] for i in free) < packer.window - packer.filled and sum(lengths[a:z]) >= depth:
-                continue
-            for i in free:
-                used.add(keys[i])
-                rest = packer.add(keys[i], 0, lengths[i])
-                if rest:
-                    packer.done.append((keys[i], lengths[i] - rest, rest, None, None))
-                if not packer.filled:
-                    break
-        yield packer.placed()
-    packer.close()
-    yield packer.placed()
+    rate = np.where(df > 1, np.log(1 + (n - df + 0.5) / (df + 0.5)) ** 4, 1e-9)
+    return np.random.default_rng(0).exponential(size=len(df)) / (rate + 1e-12)
+
 
+def drawn_terms(ids: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The first :data:`DRAWN` terms of a document in an order that favours rare ones.
+
+    A term's place in the order is the same for all documents, and rises with
+    its ``rarity`` by chance, so two documents draw the same first term as often
+    as their rare wording agrees.
+    """
+    terms = np.unique(ids)
+    order = rarity[terms]
+    terms = terms[np.argsort(order, kind="stable")[:DRAWN]]
+    return np.pad(terms.astype(np.int64) + 1, (0, DRAWN - len(terms)))
 
-def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
-         text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+
+def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
+         text_col: str = "text", id_col: str = "doc_id", shard_docs: int = 8192) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``window`` tokens.
 
     A document is its token ids and ``end_id``; a null text has only the
     latter. Each id lies in one piece. Every sequence is a full window, but for
-    a few per round whose lengths are powers of two. Columns: ``doc_id``,
+    a few per task whose lengths are powers of two. Columns: ``doc_id``,
     ``start`` and ``length`` of the piece in its document, ``ids_crc32`` of its
     ids as little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` there. Repeated rows are packed as often as they come.
+    ``offset`` there. Repeated rows are packed as often as they come. An empty
+    table gives no pieces. ``vocabulary`` is explained at :func:`encode`. Each
+    search looks at about ``shard_docs`` documents: more find better neighbours
+    and take longer.
     """
-    spark = docs.sparkSession
-    work = Workspace(spark, "packing")
+    work = Workspace(docs.sparkSession, "packing")
     piece = PIECE.format(id=docs.schema[id_col].dataType.simpleString())
-    # Rows without a sequence are unused yet and carry their ids.
-    schema = f"{piece}, key long, rest boolean, ids binary"
-    columns = [c.split()[0] for c in schema.split(", ")]
-    placed = "key long, skip long, take long, sequence_id long, offset long"
+    columns = [c.split()[0] for c in piece.split(", ")]
 
-    def frame(rows: list[tuple], like: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=columns, dtype="object")  # as floats, long numbers beside nulls would be rounded
+    def frame(rows: list[tuple], names: list[str], like: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=names, dtype="object")  # as floats, long numbers beside nulls would be rounded
         out["doc_id"] = out["doc_id"].infer_objects()
-        return out.astype({"doc_id": like["doc_id"].dtype}) if out["doc_id"].notna().all() else out
+        return out.astype({"doc_id": like.dtype}) if out["doc_id"].notna().all() else out
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = TaskContext.get().partitionId() << 33
+        """Whole windows, and rows without a sequence that carry the ids left over."""
+        sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for i in range(0, len(batch), 250):
-                rows = []
-                some = batch.iloc[i:i + 250]
+                some, rows = batch.iloc[i:i + 250], []
                 for doc_id, text in zip(some["doc_id"], some["text"]):
-                    ids = np.append(encode(ranks_file, text), np.uint32(end_id))
+                    ids = np.append(encode(vocabulary, text), np.uint32(end_id))
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
-                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), key, 0, key, False, None))
-                        key += 1
+                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), sequence, 0, None))
+                        sequence += 1
                     if whole < len(ids):
-                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, key, whole > 0, _small(ids[whole:])))
-                        key += 1
-                yield frame(rows, batch)
+                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, _small(ids[whole:])))
+                yield frame(rows, [*columns, "ids"], batch["doc_id"])
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         df = np.zeros(1, np.int64)
@@ -309,115 +261,40 @@ def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
             for data, length in zip(batch["ids"], batch["length"]):
                 terms = np.unique(_ids(data, length))
                 if terms[-1] >= len(df):
-                    df = np.pad(df, (0, int(terms[-1])))
+                    df = np.pad(df, (0, int(terms[-1]) + 1 - len(df)))
                 df[terms] += 1
         yield pd.DataFrame({"term": np.flatnonzero(df), "n": df[df > 0]})
 
-    def index_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, lengths, ids = [], [], []
-
-        def block() -> pd.DataFrame:
-            out = pd.DataFrame({"keys": [np.array(keys, "<i8").tobytes()], "lengths": [np.array(lengths, "<i8").tobytes()], "ids": [_small(np.concatenate(ids))]})
-            for column in (keys, lengths, ids):
-                column.clear()
-            return out
-
-        for batch in batches:
-            for key, length, data in zip(batch["key"], batch["length"], batch["ids"]):
-                keys.append(key)
-                lengths.append(length)
-                ids.append(_ids(data, length))
-                if len(keys) == BLOCK_DOCS:
-                    yield block()
-        if keys:
-            yield block()
-
-    def query_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        seeds, terms = [], []
-        for batch in batches:
-            seeds += batch["key"].tolist()
-            terms += [np.setdiff1d(_ids(data, length), [end_id]) for data, length in zip(batch["ids"], batch["length"])]
-        if seeds:
-            yield pd.DataFrame({"part": [part], "seeds": [np.array(seeds, "<i8").tobytes()], "counts": [np.array([len(t) for t in terms], "<i8").tobytes()],
-                                "terms": [np.concatenate(terms).astype("<u4").tobytes()]})
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    table = work.store(texts.mapInPandas(cut, f"{piece}, ids binary"), "pieces", "zstd")
+    left = table.where("sequence_id is null").select("doc_id", "start", "length", "doc_tokens", "ids")
+    n = left.count()
+    if not n:
+        return table.select(*columns)
+    counted = left.select("ids", "length").mapInPandas(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    df = np.full(int(counted["term"].max()) + 1, n)
+    df[counted["term"]] = counted["n"]  # one number per entry of the vocabulary
+    rarity = docs.sparkSession.sparkContext.broadcast(rarities(df, n))
+
+    @F.pandas_udf("array<long>")
+    def drawn(data: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([drawn_terms(_ids(x, length), rarity.value) for x, length in zip(data, lengths)])
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = _Packer(window, 1 << 62)
-        waiting = [(key, _ids(data, length)) for batch in batches for key, data, length in zip(batch["key"], batch["ids"], batch["length"])]
-        if waiting:
-            pack_shard(waiting, packer)
+        rows = [row for batch in batches for row in batch.itertuples(index=False)]
+        packer = _Packer(window, 1 << 62 | TaskContext.get().partitionId() << 33)
+        ids = [_ids(row.ids, row.length) for row in rows]
+        borders = np.linspace(0, len(rows), max(1, round(len(rows) / shard_docs)) + 1).astype(int)
+        for first, last in zip(borders, borders[1:]):
+            if first < last:
+                pack_shard(ids[first:last], [row.doc_id for row in rows[first:last]], packer, int(first))
         packer.close()
-        yield packer.placed()
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, start, length, total, key, rest, data, skip, take, sequence, offset in zip(*(batch[c] for c in [
-                    "doc_id", "start", "length", "doc_tokens", "key", "rest", "ids", "skip", "take", "to_sequence", "to_offset"])):
-                ids = _ids(data, length)[int(skip):int(skip + take)]
-                if sequence < 0:
-                    rows.append((doc_id, start + skip, take, None, total, None, None, key, rest or skip > 0, _small(ids)))
-                else:
-                    rows.append((doc_id, start + skip, take, _crc(ids), total, sequence, offset, key, False, None))
-            yield frame(rows, batch)
-
-    def place(unused: DataFrame, places: DataFrame) -> DataFrame:
-        """The unused documents cut up as told; those not mentioned stay as they are."""
-        told = places.withColumnsRenamed({"sequence_id": "to_sequence", "offset": "to_offset"})
-        return (unused.join(told, "key", "left")
-                .withColumns({"skip": F.coalesce("skip", F.lit(0)), "take": F.coalesce("take", "length"),
-                              "to_sequence": F.coalesce("to_sequence", F.lit(-1)), "to_offset": F.coalesce("to_offset", F.lit(0))})
-                .mapInPandas(apply, schema))
-
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    table = work.store(texts.mapInPandas(cut, schema), "pieces", "zstd")
-    out = table.where("sequence_id is not null").select(*columns[:7])
-    unused = table.where("sequence_id is null")
-    left, tokens = unused.agg(F.count("*"), F.sum("length")).first()
-    if left > SHARD_DOCS:
-        counted = unused.select("ids", "length").mapInPandas(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-        df = np.zeros(int(counted["term"].max()) + 1)
-        df[counted["term"]] = counted["n"]
-        known = spark.sparkContext.broadcast((np.log(1 + (left - df + 0.5) / (df + 0.5)), tokens / left))
-    turn = 0
-    while left > SHARD_DOCS:
-        depth = window << turn + 2
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            last, block = None, None
-            for batch in batches:
-                for keys, lengths, ids, part, seeds, counts, terms in zip(*(batch[c] for c in ["keys", "lengths", "ids", "part", "seeds", "counts", "terms"])):
-                    if keys != last:
-                        lengths = np.frombuffer(lengths, "<i8")
-                        last, block = keys, Block(np.frombuffer(keys, "<i8"), lengths, _ids(ids, lengths.sum()), *known.value)
-                    seeds, counts, terms = np.frombuffer(seeds, "<i8"), np.frombuffer(counts, "<i8"), np.frombuffer(terms, "<u4")
-                    ends = np.r_[0, np.cumsum(counts)]
-                    for i in range(0, len(seeds), BATCH):
-                        z = min(i + BATCH, len(seeds))
-                        found = block.search(seeds[i:z], counts[i:z], terms[ends[i]:ends[z]], depth)
-                        yield pd.DataFrame({"part": [part << 20 | i // BATCH], "found": [found.tobytes()]})
-
-        def merge(rows: pd.DataFrame) -> pd.DataFrame:
-            found = best(np.concatenate([np.frombuffer(x, FOUND) for x in rows["found"]]), depth)
-            return pd.DataFrame({"part": rows["part"].iloc[:1], "found": [found.tobytes()]})
-
-        def deal_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return deal((np.frombuffer(x, FOUND) for batch in batches for x in batch["found"]), _Packer(window, turn + 1 << 55), depth)
-
-        blocks = -(-left // (4 * BLOCK_DOCS))
-        seeds = unused.where(F.col("rest") | (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(4)) == 0)).select("key", "length", "ids")
-        queries = work.store(seeds.repartition(blocks, "key").mapInPandas(query_blocks, "part long, seeds binary, counts binary, terms binary"), "queries")
-        pairs = (unused.select("key", "length", "ids").mapInPandas(index_blocks, "keys binary, lengths binary, ids binary")
-                 .crossJoin(queries.coalesce(-(-blocks // 4)).hint("shuffle_replicate_nl")))
-        lists = pairs.mapInPandas(search, "part long, found binary").groupBy("part").applyInPandas(merge, "part long, found binary")
-        places = work.store(lists.repartition(1).sortWithinPartitions("part").mapInPandas(deal_out, placed), "places")
-        table = work.store(place(unused, places), "pieces", "zstd")
-        work.drop(queries)
-        out = out.union(table.where("sequence_id is not null").select(*columns[:7]))
-        unused, turn = table.where("sequence_id is null"), turn + 1
-        left = unused.count()
-    if left:
-        places = work.store(unused.repartition(1).sortWithinPartitions("key").mapInPandas(fill, placed), "places")
-        out = out.union(place(unused, places).select(*columns[:7]))
-    return out
+        for i in range(0, len(packer.done), 10000):
+            out = [(rows[key].doc_id, rows[key].start + skip, take, _crc(ids[key][skip:skip + take]), rows[key].doc_tokens, sequence, offset)
+                   for key, skip, take, sequence, offset in packer.done[i:i + 10000]]
+            yield frame(out, columns, pd.Series([row.doc_id for row in rows[:1]]))
+
+    place = [F.col("terms")[i] for i in range(DRAWN)]
+    sorted_ = (left.withColumn("terms", drawn("ids", "length"))
+               .repartitionByRange(max(1, round(n / (2 * shard_docs))), *place, "doc_id", "start").sortWithinPartitions(*place, "doc_id", "start"))
+    return table.where("sequence_id is not null").select(*columns).union(sorted_.drop("terms").mapInPandas(fill, piece))

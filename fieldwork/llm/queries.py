@@ -46,7 +46,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of up to 1,024, next to lexical neighbours."""
-    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), window=1024, end_id=0)
+    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k"), window=1024, end_id=0)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from tokenizers import Tokenizer
 
 from fieldwork.llm import packing
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-SAME = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
 def whole_ids(text):
-    tokenizer = Tokenizer.from_file(SAME)
+    tokenizer = Tokenizer.from_file(f"{FILE}.json")
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
@@ -89,5 +88,32 @@ def test_all_terms_and_all_neighbours_count():
 def test_rest_of_a_cut_neighbour_gets_neighbours():
     docs = [[1, 2, 3, 4, 5, 6], [50, 51, 52, 53, 54, 55], [1, 2, 3, 20, 21, 22], [20, 21, 22, 23, 24, 25]]
     packer = packing._Packer(8, 0)
-    packing.pack_shard([(i, np.array(x, dtype="<u4")) for i, x in enumerate(docs)], packer)
+    packing.pack_shard([np.array(x, dtype="<u4") for x in docs], list("abcd"), packer)
     assert [(key, sequence) for key, _, _, sequence, _ in packer.done][:4] == [(0, 0), (2, 0), (2, 1), (3, 1)]
+
+
+def test_repeat_of_the_seed_is_no_neighbour():
+    docs = [[1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 8, 9], [1, 2, 6, 7]]
+    packer = packing._Packer(8, 0)
+    packing.pack_shard([np.array(x, dtype="<u4") for x in docs], ["a", "a", "b", "c"], packer)
+    packer.close()
+    assert {0, 1} not in [{key for key, _, _, s, _ in packer.done if s == sequence} for sequence in (0, 1)]
+
+
+def test_best_neighbours_lie_in_the_same_shard():
+    """Made-up texts on 1,000 topics: the documents' order against a BM25 search of all of them."""
+    rng = np.random.default_rng(2)
+    topics = rng.integers(2000, 50000, (1000, 30))
+    docs = [np.r_[rng.choice(topics[i % 1000], 25), rng.integers(0, 2000, 60)].astype("<u4") for i in range(6000)]
+    df = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=50000)
+    rarity = packing.rarities(df, len(docs))
+    order = sorted(range(6000), key=lambda i: (*packing.drawn_terms(docs[i], rarity), i))
+    shard_of = np.empty(6000, int)
+    shard_of[order] = np.arange(6000) // 500
+    index = packing.Shard(docs)
+    together = []
+    for i in range(0, 6000, 20):
+        index.unused[i] = False
+        together.append(shard_of[i] == shard_of[next(index.neighbours(i))])
+        index.unused[i] = True
+    assert np.mean(together) > 0.4  # one in twelve by chance
