@@ -26,6 +26,8 @@ PART = 32
 KEPT_WORDS = 200_000
 #: Probability of a letter that no piece covers, the same for every language.
 FOREIGN = 1e-8
+#: No piece is less likely than this, so a part's product stays above the smallest double however large the corpus.
+LEAST = 1e-9
 
 
 def words_of(text: str | None) -> list[str]:
@@ -81,7 +83,7 @@ class PieceModel:
         at = {lang: i for i, lang in enumerate(self.langs)}
         for lang, piece, n in counts:
             table[piece, at[lang]] += n
-        self.prob = np.vstack([table / table.sum(axis=0), np.full(len(self.langs), FOREIGN)])
+        self.prob = np.vstack([np.maximum(table / table.sum(axis=0), LEAST), np.full(len(self.langs), FOREIGN)])
         # The pieces as a tree: edges are (node, letter) in one sorted array, nodes carry the piece they end.
         nodes, edges, self.piece_at = {"": 0}, [], [-1]
         for i, piece in enumerate(pieces):
@@ -158,12 +160,11 @@ def train(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: st
     return PieceModel(vocabulary(model_file), [(r.lang, r.piece, r.n) for r in counts])
 
 
-def predict(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (posterior probability, equal priors) to every row.
+def judged(docs: DataFrame, model: PieceModel, text_col: str = "text") -> Column:
+    """A struct column for the texts of ``docs``: ``lang_pred`` and ``score`` (posterior probability, equal priors).
 
     A null text, one without letters, or a model without languages gives
-    ``und`` and 0. Ties go to the smaller label. Columns of ``docs`` with the
-    names of the results are replaced.
+    ``und`` and 0. Ties go to the smaller label.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -188,8 +189,16 @@ def predict(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataF
                     scores.clear()
             yield pd.DataFrame({"lang_pred": labels, "score": sure})
 
+    return judge(F.col(text_col))
+
+
+def predict(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """Add the columns of :func:`judged` to every row, repeated ones included.
+
+    Columns of ``docs`` with their names are replaced. An empty table stays empty.
+    """
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*rest, judge(F.col(text_col)).alias("_judged")).select(*rest, "_judged.*")
+    return docs.select(*rest, judged(docs, model, text_col).alias("_judged")).select(*rest, "_judged.*")
 
 
 def fold(id_col: Column | str, folds: int) -> Column:

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+import numpy as np
+
 from fieldwork.llm import langid
 
 
@@ -53,3 +55,9 @@ def test_held_out_accuracy_and_odd_texts(spark, model_file):
     assert [r.lang_pred for r in got if r.doc_id is None] == ["de"]
     empty = langid.train(docs.where("false"), model_file)
     assert {r.lang_pred for r in langid.predict(docs, empty).collect()} == {"und"}
+
+
+def test_unseen_letters_after_a_very_large_corpus():
+    model = langid.PieceModel(["▁", "a", "b", "z"], [("x", 1, 5 * 10 ** 10), ("y", 2, 10 ** 6)])
+    scores = model.text_scores([["z" * langid.PART, "a"]], {}, [])
+    assert np.isfinite(scores).all() and scores[0].argmax() == 0
