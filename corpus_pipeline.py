@@ -18,8 +18,8 @@ from fieldwork.llm.workspace import Workspace
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit no learned language better than all others together."""
     model = langid.train(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text").alias("text"))
-    return langid.predict(rows, model).where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)).select("doc.*")
+    found = langid.judged(docs, model)
+    return docs.where((found["lang_pred"] != langid.UNKNOWN) & (found["score"] >= 0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the documents' tokens out in sequences of 1,024."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), window=1024, end_id=0)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"), window=1024, end_id=0)
 
 
 STAGES = [
