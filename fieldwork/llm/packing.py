@@ -56,7 +56,7 @@ def encode(vocabulary: str, text: str | None) -> np.ndarray:
     ``vocabulary`` is the path of the vocabulary's files without their endings:
     ``.tiktoken`` (ranks) and ``.json``. Both give the same ids.
     """
-    if text and LONG_BLANK.search(text):
+    if text and len(text) >= 100_000 and LONG_BLANK.search(text):
         return np.array(tokenizer(f"{vocabulary}.json").encode(text, add_special_tokens=False).ids, dtype=np.uint32)
     return np.asarray(fast_tokenizer(f"{vocabulary}.tiktoken").encode_to_numpy(text or "", allowed_special="all"), dtype=np.uint32)
 
@@ -93,26 +93,43 @@ class Shard:
         weight = (np.repeat(idf, df) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[doc] / lengths.mean()))).astype(np.float32)
         number = np.repeat(np.arange(len(df)), df)
         # Each document asks with all its terms that some other document has too.
-        common, rare = df > max(1, n // 32), (df > 1) & (df <= max(1, n // 32))
+        common, rare = df > max(1, n // 16), (df > 1) & (df <= max(1, n // 16))
         row = np.cumsum(common) - 1
         dense = common[number]
         self.dense = np.zeros((int(common.sum()), n), np.float32)
         self.dense[row[number[dense]], doc[dense]] = weight[dense]
         self.rows = _by_document(doc[dense], row[number[dense]], n)
-        self.terms = _by_document(doc[rare[number]], number[rare[number]], n)
-        self.doc, self.weight, self.starts, self.df = doc, weight, starts, df
+        self.terms = _by_document(doc[rare[number]], (np.cumsum(rare) - 1)[number[rare[number]]], n)
+        self.doc, self.weight, self.df = doc[rare[number]], weight[rare[number]], df[rare]
+        self.begin = np.cumsum(self.df) - self.df
+        self.here = np.arange(n)  # the document behind each column
+
+    def _shrink(self) -> None:
+        """Drop the used documents from the index once they are a quarter of it."""
+        keep = self.unused[self.here]
+        if 4 * keep.sum() > 3 * len(keep):
+            return
+        column, left = np.cumsum(keep) - 1, keep[self.doc]
+        self.dense, self.here = np.compress(keep, self.dense, axis=1), self.here[keep]
+        self.df = np.add.reduceat(np.r_[left, False].astype(np.int64), self.begin) * (self.df > 0) if len(self.df) else self.df
+        self.begin = np.cumsum(self.df) - self.df
+        self.doc, self.weight = column[self.doc[left]], self.weight[left]
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share terms with the seed, best first."""
-        scores = self.dense[self.rows[seed]].sum(axis=0)
+        self._shrink()
+        scores = np.zeros(len(self.here), np.float32)
+        for row in self.rows[seed]:
+            scores += self.dense[row]
         terms = self.terms[seed]
         n = self.df[terms]
-        postings = np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        postings = np.repeat(self.begin[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
         np.add.at(scores, self.doc[postings], self.weight[postings])
-        scores *= self.unused
+        scores *= self.unused[self.here]
+        here = self.here
         least = np.partition(scores, -32)[-32] if len(scores) > 32 else 0.0
         for some in (np.flatnonzero((scores >= least) & (scores > 0)), np.flatnonzero((scores < least) & (scores > 0))):
-            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
+            yield from here[some[np.argsort(-scores[some], kind="stable")]].tolist()
 
 
 def _by_document(doc: np.ndarray, values: np.ndarray, n: int) -> list[np.ndarray]:
@@ -193,26 +210,23 @@ def pack_shard(waiting: list[np.ndarray], names: list, packer: _Packer, first_ke
             source = near  # a cut neighbour's rest has opened a window and gets neighbours of its own
 
 
-def rarities(df: np.ndarray, n: int) -> np.ndarray:
-    """A random place for every term, given the number of documents that hold it: the rarer, the earlier.
+@lru_cache(maxsize=1)
+def draw_order(size: int = 1 << 18) -> np.ndarray:
+    """A random place for every id of a vocabulary, the same for all documents.
 
-    Waiting times at a rate of the fourth power of the inverse document frequency. Terms of
-    one document only connect nothing and come last.
+    Byte-pair vocabularies number their pieces from common to rare, so a high id
+    stands for a rare piece and gets an early place more often.
     """
-    rate = np.where(df > 1, np.log(1 + (n - df + 0.5) / (df + 0.5)) ** 4, 1e-9)
-    return np.random.default_rng(0).exponential(size=len(df)) / (rate + 1e-12)
+    return np.random.default_rng(0).exponential(size=size) / np.log(np.arange(size) + 2) ** 8
 
 
-def drawn_terms(ids: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """The first :data:`DRAWN` terms of a document in an order that favours rare ones.
+def drawn_terms(ids: np.ndarray) -> np.ndarray:
+    """The first :data:`DRAWN` different terms of a document by :func:`draw_order`.
 
-    A term's place in the order is the same for all documents, and rises with
-    its ``rarity`` by chance, so two documents draw the same first term as often
-    as their rare wording agrees.
+    Two documents draw the same first term as often as their rare wording agrees.
     """
     terms = np.unique(ids)
-    order = rarity[terms]
-    terms = terms[np.argsort(order, kind="stable")[:DRAWN]]
+    terms = terms[np.argsort(draw_order()[terms % (1 << 18)], kind="stable")[:DRAWN]]
     return np.pad(terms.astype(np.int64) + 1, (0, DRAWN - len(terms)))
 
 
@@ -249,36 +263,18 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
                     ids = np.append(encode(vocabulary, text), np.uint32(end_id))
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
-                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), sequence, 0, None))
+                        rows.append((doc_id, start, window, _crc(ids[start:start + window]), len(ids), sequence, 0, None, None))
                         sequence += 1
                     if whole < len(ids):
-                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, _small(ids[whole:])))
-                yield frame(rows, [*columns, "ids"], batch["doc_id"])
-
-    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        df = np.zeros(1, np.int64)
-        for batch in batches:
-            for data, length in zip(batch["ids"], batch["length"]):
-                terms = np.unique(_ids(data, length))
-                if terms[-1] >= len(df):
-                    df = np.pad(df, (0, int(terms[-1]) + 1 - len(df)))
-                df[terms] += 1
-        yield pd.DataFrame({"term": np.flatnonzero(df), "n": df[df > 0]})
+                        rows.append((doc_id, whole, len(ids) - whole, None, len(ids), None, None, _small(ids[whole:]), drawn_terms(ids[whole:])))
+                yield frame(rows, [*columns, "ids", "terms"], batch["doc_id"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    table = work.store(texts.mapInPandas(cut, f"{piece}, ids binary"), "pieces", "zstd")
-    left = table.where("sequence_id is null").select("doc_id", "start", "length", "doc_tokens", "ids")
+    table = work.store(texts.mapInPandas(cut, f"{piece}, ids binary, terms array<bigint>"), "pieces", "zstd")
+    left = table.where("sequence_id is null").select("doc_id", "start", "length", "doc_tokens", "ids", "terms")
     n = left.count()
     if not n:
         return table.select(*columns)
-    counted = left.select("ids", "length").mapInPandas(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    df = np.full(int(counted["term"].max()) + 1, n)
-    df[counted["term"]] = counted["n"]  # one number per entry of the vocabulary
-    rarity = docs.sparkSession.sparkContext.broadcast(rarities(df, n))
-
-    @F.pandas_udf("array<long>")
-    def drawn(data: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([drawn_terms(_ids(x, length), rarity.value) for x, length in zip(data, lengths)])
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [row for batch in batches for row in batch.itertuples(index=False)]
@@ -295,6 +291,6 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
             yield frame(out, columns, pd.Series([row.doc_id for row in rows[:1]]))
 
     place = [F.col("terms")[i] for i in range(DRAWN)]
-    sorted_ = (left.withColumn("terms", drawn("ids", "length"))
-               .repartitionByRange(max(1, round(n / (2 * shard_docs))), *place, "doc_id", "start").sortWithinPartitions(*place, "doc_id", "start"))
+    sorted_ = (left.repartitionByRange(max(1, round(n / (2 * shard_docs))), *place, "doc_id", "start")
+               .sortWithinPartitions(*place, "doc_id", "start"))
     return table.where("sequence_id is not null").select(*columns).union(sorted_.drop("terms").mapInPandas(fill, piece))

@@ -58,6 +58,6 @@ def test_held_out_accuracy_and_odd_texts(spark, model_file):
 
 
 def test_unseen_letters_after_a_very_large_corpus():
-    model = langid.PieceModel(["▁", "a", "b", "z"], [("x", 1, 5 * 10 ** 10), ("y", 2, 10 ** 6)])
+    model = langid.PieceModel(["▁", "a", "b", "z"], [("x", 1, 5 * 10 ** 10), ("y", 2, 5 * 10 ** 10)])
     scores = model.text_scores([["z" * langid.PART, "a"]], {}, [])
     assert np.isfinite(scores).all() and scores[0].argmax() == 0

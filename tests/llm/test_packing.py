@@ -105,9 +105,7 @@ def test_best_neighbours_lie_in_the_same_shard():
     rng = np.random.default_rng(2)
     topics = rng.integers(2000, 50000, (1000, 30))
     docs = [np.r_[rng.choice(topics[i % 1000], 25), rng.integers(0, 2000, 60)].astype("<u4") for i in range(6000)]
-    df = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=50000)
-    rarity = packing.rarities(df, len(docs))
-    order = sorted(range(6000), key=lambda i: (*packing.drawn_terms(docs[i], rarity), i))
+    order = sorted(range(6000), key=lambda i: (*packing.drawn_terms(docs[i]), i))
     shard_of = np.empty(6000, int)
     shard_of[order] = np.arange(6000) // 500
     index = packing.Shard(docs)
