@@ -220,14 +220,14 @@ def draw_order(size: int = 1 << 18) -> np.ndarray:
     return np.random.default_rng(0).exponential(size=size) / np.log(np.arange(size) + 2) ** 8
 
 
-def drawn_terms(ids: np.ndarray) -> np.ndarray:
+def drawn_terms(ids: np.ndarray) -> list[int]:
     """The first :data:`DRAWN` different terms of a document by :func:`draw_order`.
 
     Two documents draw the same first term as often as their rare wording agrees.
     """
     terms = np.unique(ids)
-    terms = terms[np.argsort(draw_order()[terms % (1 << 18)], kind="stable")[:DRAWN]]
-    return np.pad(terms.astype(np.int64) + 1, (0, DRAWN - len(terms)))
+    terms = terms[np.argsort(draw_order()[terms % (1 << 18)], kind="stable")[:DRAWN]].tolist()
+    return terms + [-1] * (DRAWN - len(terms))
 
 
 def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
