@@ -9,7 +9,7 @@ graphs in one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.distributions import chi2_upper, normal_two_sided, t_p_value
@@ -115,6 +115,23 @@ def player_pass_importance(spark: SparkSession, data_dir: str, damping: float =
     return graph.importance(edges(spark, data_dir), GRAPH, damping)
 
 
+def pass_sequence_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often three passes in a row take each path between players, per match and team.
+
+    Letters name the players by first appearance, so ``ABAC`` is a pass, its
+    return, and a pass to a third player.
+    """
+    played = F.struct("teamid", "period", F.col("id_p_adv").alias("a"), F.col("id_p_pen").alias("b"))
+    in_order = Window.partitionBy("matchid").orderBy("eventnum")
+    rows = kept_passes(spark, data_dir).select(
+        "matchid", played.alias("x"), F.lead(played, 1).over(in_order).alias("y"), F.lead(played, 2).over(in_order).alias("z"))
+    linked = lambda p, q: f"{p}.teamid = {q}.teamid and {p}.period = {q}.period and {p}.b = {q}.a"
+    sequences = rows.filter(f"x.a <> x.b and y.a <> y.b and z.a <> z.b and {linked('x', 'y')} and {linked('y', 'z')}")
+    motif = F.expr("""concat(if(y.b = x.a, 'ABA', 'ABC'),
+                             case when z.b = x.a then 'A' when z.b = x.b then 'B' when y.b = x.a then 'C' else 'D' end)""")
+    return sequences.groupBy("matchid", "x.teamid", motif.alias("motif")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def team_strength_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.strength_summary(_strength(spark, data_dir), GRAPH)
 

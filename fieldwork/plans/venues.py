@@ -215,6 +215,18 @@ def attribute_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_features(_leaves(spark, venues(spark, data_dir)), ID)
 
 
+def attribute_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stars of a category's venues with each attribute value, next to those with another value."""
+    v = venues(spark, data_dir)
+    listed = v.select(ID, "stars", F.explode(distinct_categories(F.col("categories"))).alias("category"))
+    given = _leaves(spark, v).filter(F.col("value").isNotNull()).select(ID, "path", "value")
+    counts = listed.join(given, ID).groupBy("category", "path", "value").agg(F.count(F.lit(1)).alias("venues"), F.sum("stars").alias("stars"))
+    whole = Window.partitionBy("category", "path")
+    other, other_stars = F.sum("venues").over(whole) - F.col("venues"), F.sum("stars").over(whole) - F.col("stars")
+    return counts.select("category", "path", "value", "venues", (F.col("stars") / F.col("venues")).alias("mean_stars"),
+                         other.alias("other_venues"), F.try_divide(other_stars, other).alias("other_mean_stars"))
+
+
 def _attribute_features(spark: SparkSession, v: DataFrame) -> DataFrame:
     """The numeric features of every venue's attributes, one per row."""
     return one_hot_features(_leaves(spark, v), ID).select(ID, F.lit("attribute").alias("block"), "feature", "value")
