@@ -10,6 +10,7 @@ access tokens.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Iterator
@@ -98,7 +99,7 @@ def features(text: str, start: int, end: int) -> np.ndarray:
     """What the model sees of a whole span and of the words before it."""
     value, before = text[start:end], text[max(0, start - 24):start]
     digits = "".join(_DIGIT.findall(value))
-    n, letters = len(digits), sum(map(str.isalpha, value[:64]))
+    n, letters = len(digits), sum(map(str.isalpha, value))
     parts = value.split(".")
     numeric = letters == 0 and "@" not in value
     return np.array([
@@ -124,7 +125,7 @@ def fit(samples: list[str], epochs: int = 8, rate: float = 0.3) -> np.ndarray:
 
     Known are the patterns' spans and values assigned to words like ``token``.
     Runs of more digits than any card has are left out, as they may hide
-    several numbers. Gradients come from a forward and a backward pass.
+    several numbers, and a region teaches by its first 40 words. Gradients come from a forward and a backward pass.
     """
     examples = []
     for text in samples:
@@ -190,8 +191,13 @@ def find_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[
     """The patterns' spans, and all spans with those that the model adds, by kind and start."""
     text = text or ""
     base = pattern_spans(text)
-    taken = sorted((a, b) for _, a, b in base)
-    added = [s for s in model_spans(text, weights) if not any(a < s[2] and s[1] < b for a, b in taken)]
+    starts, ends = [], []
+    for a, b in sorted((a, b) for _, a, b in base):
+        starts.append(a)
+        ends.append(max(b, ends[-1]) if ends else b)
+    # Of the spans that start before an added one ends, the farthest end decides.
+    before = lambda end: bisect.bisect_left(starts, end)
+    added = [s for s in model_spans(text, weights) if not before(s[2]) or ends[before(s[2]) - 1] <= s[1]]
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
@@ -203,7 +209,9 @@ def train(docs: DataFrame, text_col: str = "text", sample_rows: int = 1500, arou
     """
     text = F.col(text_col)
     at = F.greatest(F.lit(1), F.length(F.regexp_extract(text, r"^[^0-9@]*+", 0)) - around)
+    share = min(1.0, 40 * sample_rows / max(1, docs.count()))
     rows = (docs.where(text.rlike("[0-9@]")).select(F.substring(text, at, F.lit(5 * around)).alias("passage"))
+            .where(F.xxhash64("passage") <= int(-2 ** 63 + share * (2 ** 64 - 2 ** 12)))
             .orderBy(F.xxhash64("passage"), "passage").limit(sample_rows).collect())
     return fit([r.passage for r in rows])
 
@@ -215,7 +223,9 @@ def _described(spans: list[Span]) -> str:
 def detect(text_col: Column | str, weights: np.ndarray) -> Column:
     """A struct of counts and digest of the patterns' spans, and all spans as text.
 
-    Offsets are code points, end exclusive; a null text counts as empty.
+    Offsets are code points, end exclusive; a null text counts as empty. Repeated
+    rows get equal results. Spans of different patterns may overlap; the model's
+    overlap none, and of equally likely segmentations the one with fewer spans wins.
     """
 
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")

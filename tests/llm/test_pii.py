@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -69,3 +70,13 @@ def test_detect_and_mask(spark, rows):
         assert set(filter(None, said.split(","))) <= set(r.d.spans.split(","))
         assert (r.m is None) == (r.text is None) and (r.m == r.text or r.d.spans)
     assert pii.train(docs.where("false")).shape == (5, pii.N_FEATURES)
+
+
+def test_many_spans_in_one_text(rows, spark):
+    weights = pii.train(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
+    start = time.monotonic()
+    base, spans = pii.find_spans(" and ".join(f"user{i}@mail.example.com 4111 1111 1111 1111" for i in range(20_000)), weights)
+    assert time.monotonic() - start < 60 and len(base) == 40_000
+    added = sorted(set(spans) - set(base), key=lambda s: s[1])
+    taken = sorted((a, b) for _, a, b in base + added)
+    assert not added or all(x[1] <= y[0] for x, y in zip(taken, taken[1:]))

@@ -1,6 +1,7 @@
 """Records of small made-up pages."""
 
 import hashlib
+import time
 from base64 import b32encode
 
 from fieldwork.llm import warc
@@ -28,3 +29,21 @@ def test_records(spark):
     blank = [r for r in out if r.page_id == 2 and r.record_type == "conversion"]
     assert [r.block for r in blank] == ["", ""] and "WARC-Target-URI" not in blank[0].header and blank[0].refers_to
     assert warc.derivatives(pages.where("false"), "page_id", "html", "url").count() == 0
+
+
+def test_dates_and_odd_tags(spark):
+    pages = spark.createDataFrame([(1, None), (2, "2024-05-06T07:08:09Z")], "page_id long, at string").selectExpr("*", "'x' AS html", "'u' AS url")
+    made = warc.derivatives(pages, "page_id", "html", "url", date_col="at", run_date="2025-01-02").collect()
+    assert {(r.page_id, r.warc_date) for r in made} == {(1, "2025-01-02"), (2, "2024-05-06T07:08:09Z")}
+    assert all(f"WARC-Date: {r.warc_date}\r\n" in r.header for r in made)
+    source = """<a name=x>no</a><A class=c HREF = 'a>b'>1</a><a href=bare>2</a><a href="">3</a><abbr href=no><a href=>4</a><a href="open>5</a>"""
+    assert warc.page_links(source) == ["a>b", "bare", "", '"open']
+    assert warc.page_title("<titles>x</titles><title lang=en>A\nB</title><title>C</title>") == "A\nB"
+    assert warc.page_text("kept <b>bold</b> <a href=cut") == "kept bold"
+
+
+def test_very_long_pages_take_linear_time():
+    start = time.monotonic()
+    for part in ["<a ", "<title>", "<html ", "<p ", "<script ", "<!--", '<a href="', "<a href='x>", "<title", "</title"]:
+        warc.derive(part * 200_000, "u", None, None, None)
+    assert time.monotonic() - start < 60
