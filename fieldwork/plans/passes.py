@@ -26,6 +26,7 @@ from fieldwork.operators.linear import (
     without,
 )
 from fieldwork.operators.ordinal import seeded_split
+from fieldwork.operators.paired import paired_strengths
 from fieldwork.operators.profile import profile_intervals
 from fieldwork.operators.separation import finite_estimates
 from fieldwork.session import checkpointed, input_tag, work_path
@@ -205,6 +206,26 @@ def match_win_labels(
     return win_labels(spark, data_dir)
 
 
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of every team from who beat whom, with one home factor for all.
+
+    Matches of a team against itself say nothing about strength and are left out.
+    """
+    side = lambda home, value: F.max(F.when(F.col("is_home") == home, F.col(value)))
+    results = (
+        win_labels(spark, data_dir).groupBy("matchid")
+        .agg(side(True, "teamid").alias("home"), side(False, "teamid").alias("away"), side(True, "win").alias("home_won"))
+        .filter(F.col("away").isNotNull())
+    )
+    strengths, home_factor = paired_strengths(results, "home", "away", "home_won")
+    played = results.select(F.explode(F.array(
+        F.struct(F.col("home").alias("teamid"), F.col("home_won").alias("win")),
+        F.struct(F.col("away").alias("teamid"), (1 - F.col("home_won")).alias("win")),
+    )).alias("s")).groupBy("s.teamid").agg(F.count(F.lit(1)).alias("matches"), F.sum("s.win").cast("bigint").alias("wins"))
+    return played.join(strengths.withColumnRenamed("side", "teamid"), "teamid").select(
+        "teamid", "matches", "wins", "strength", F.lit(home_factor).alias("home_factor"))
+
+
 def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per labelled graph: centralization, total degree,
     reciprocity and the win label (lazy; see :func:`team_network_features`)."""

@@ -36,6 +36,7 @@ from fieldwork.sources.tables import read_table
 
 ID = "business_id"
 LOCATION = ["latitude", "longitude"]
+EARTH_KM = 6371.0
 MODELS = ["city", "knn", "category", "attribute"]
 BLOCKS = ["category", "attribute"]
 
@@ -103,6 +104,40 @@ def city_model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str
 # ---------------------------------------------------------------- location
 
 
+def venue_local_competition(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Per venue and category: the other open venues of the category within ``radius_km``
+    (great-circle distance) and their mean stars; venues without coordinates are left out.
+
+    Venues at one point are added up first. Points meet through cubes of the
+    radius' width around the globe's centre, so neither the poles nor the date
+    line are special, and a pair of points is dropped or added up where it arises.
+    """
+    listed = venues(spark, data_dir).dropna(subset=LOCATION).select(
+        ID, *LOCATION, "open", "stars", F.explode(F.array_distinct(F.array_compact("categories"))).alias("category"))
+    place = [*LOCATION, "category"]
+    points = listed.groupBy(*place).agg(F.count_if("open").alias("n"), F.sum(F.when(F.col("open"), F.col("stars"))).alias("sum"))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    width = radius_km * (1 + 1e-6)
+    cubes = points.select("*", *[F.floor(EARTH_KM * v / width).alias(a) for a, v in axes.items()])
+    asked = cubes.select(*place, "x", "y", "z")
+    for axis in axes:
+        asked = asked.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    rivals = cubes.filter("n > 0").select("category", "x", "y", "z", "n", "sum", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
+    chord = half("latitude", "_lat") + F.cos(F.radians("latitude")) * F.cos(F.radians("_lat")) * half("longitude", "_lon")
+    near = (
+        asked.join(rivals, ["category", "x", "y", "z"])
+        .filter(2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) <= radius_km)
+        .groupBy(*place).agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    )
+    itself = F.coalesce(F.col("open"), F.lit(False))
+    count = F.coalesce(F.col("n"), F.lit(0)) - itself.cast("long")
+    return listed.join(near, place, "left").select(
+        ID, "category", count.alias("rivals"),
+        F.when(count > 0, (F.col("sum") - F.when(itself, F.col("stars")).otherwise(0.0)) / count).alias("rival_stars"))
+
+
 def venue_knn_stars(spark: SparkSession, data_dir: str, k: int = 27) -> DataFrame:
     """Mean stars of the k nearest venues (itself included) by raw latitude
     and longitude; null for venues without coordinates."""

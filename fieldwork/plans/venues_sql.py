@@ -64,3 +64,17 @@ SELECT category, count(*)::BIGINT AS venues, avg(stars) AS mean_stars
 FROM (SELECT stars, unnest(list_distinct(categories)) AS category FROM venues)
 WHERE category IS NOT NULL GROUP BY category
 """
+
+VENUE_LOCAL_COMPETITION_SQL = """
+WITH listed AS (
+    SELECT DISTINCT business_id, latitude, longitude, open, stars, category
+    FROM (SELECT *, unnest(categories) AS category FROM venues)
+    WHERE category IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT a.business_id, a.category, count(b.business_id) AS rivals, avg(b.stars) AS rival_stars
+FROM listed a LEFT JOIN listed b
+    ON a.category = b.category AND a.business_id <> b.business_id AND b.open
+    AND 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 1
+GROUP BY a.business_id, a.category
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.category_tfidf, sql.CATEGORY_TFIDF_SQL),
     (q.star_rolling_mean, sql.STAR_ROLLING_MEAN_SQL),
     (q.venue_knn_stars, sql.VENUE_KNN_STARS_SQL),
+    (q.venue_local_competition, sql.VENUE_LOCAL_COMPETITION_SQL),
 ]
 
 
@@ -205,3 +206,14 @@ def test_venues_without_any_coordinates(spark, sf0001, tmp_path):
         assert [r.prediction for r in job(spark, str(tmp_path)).collect()] == [None] * 10
     assert q.venue_model_features(spark, str(tmp_path)).filter("knn_pred is null and city_pred is not null").count() == 10
     assert q.knn_k_sweep(spark, str(tmp_path)).count() == 0
+
+
+def test_rivals_across_the_date_line_and_at_the_pole(spark, tmp_path, sf0001):
+    # Made-up venues: two on both sides of the date line, two beside the pole, one closed.
+    given = spark.read.parquet(f"{sf0001}/venues.parquet")
+    places = [("a", 10.0, 179.999, True), ("b", 10.0, -179.999, True), ("c", 89.999, 0.0, True), ("d", 89.999, 180.0, False)]
+    rows = [given.first().asDict() | {"business_id": i, "latitude": la, "longitude": lo, "open": o, "stars": 4.0, "categories": ["X", "X", None]}
+            for i, la, lo, o in places]
+    spark.createDataFrame([tuple(r[c] for c in given.columns) for r in rows], given.schema).write.parquet(f"{tmp_path}/venues.parquet")
+    got = {r.business_id: (r.rivals, r.rival_stars) for r in q.venue_local_competition(spark, str(tmp_path)).collect()}
+    assert got == {"a": (1, 4.0), "b": (1, 4.0), "c": (0, None), "d": (1, 4.0)}
