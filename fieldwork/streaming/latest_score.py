@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -60,6 +60,27 @@ def summarize(state_rows: DataFrame) -> DataFrame:
     )
 
 
+def state_changes(rows: DataFrame) -> DataFrame:
+    """What each delivery day changed: ``camis, day, latest_date, score, n_rows``.
+
+    ``rows`` are extract rows with their delivery day, null for rows that were
+    there before. One pass finds the state after every single day: the latest
+    date seen so far, and the mean over all rows of that date seen so far.
+    """
+    before = F.lit(dt.date(1000, 1, 1))
+    seen = (rows.filter(F.col("score").isNotNull()).groupBy(*COLUMNS)
+            .agg(F.min(F.coalesce(F.col(DAY_COL), before)).alias("day"))
+            .groupBy("camis", "inspdate", "day").agg(F.sum("score").alias("sum"), F.count(F.lit(1)).alias("n")))
+    of_date = Window.partitionBy("camis", "inspdate").orderBy("day")
+    return (
+        seen.select("camis", "day", F.col("inspdate").alias("latest_date"), F.sum("sum").over(of_date).alias("sum"),
+                    F.sum("n").over(of_date).alias("n_rows"))
+        .withColumn("_latest", F.max("latest_date").over(Window.partitionBy("camis").orderBy("day")))
+        .filter((F.col("latest_date") == F.col("_latest")) & (F.col("day") > before))
+        .select("camis", "day", "latest_date", (F.col("sum") / F.col("n_rows")).alias("score"), "n_rows")
+    )
+
+
 # ----------------------------------------------------------- batch upserts
 
 
@@ -108,7 +129,8 @@ def upsert_deliveries(
 
     Each merge writes a new table version and then appends its days to the
     ledger, so a run stopped at any point restarts after the last committed
-    merge. ``stop_after`` ends the run after that many merges (used to test
+    merge. What every single day changed is kept beside the table, see
+    :func:`table_after`. ``stop_after`` ends the run after that many merges (used to test
     restarts). Consecutive days are merged together, ``days_per_merge`` at a
     time; the merge rule makes that equal to applying them one by one.
     """
@@ -121,11 +143,12 @@ def upsert_deliveries(
         if stop_after is not None and merges >= stop_after:
             break
         batch = pending[start:start + days_per_merge]
-        delivered = feed.filter(F.col(DAY_COL).cast("string").isin(batch)).select(*COLUMNS)
+        delivered = feed.filter(F.col(DAY_COL).cast("string").isin(batch))
         if version > 0:
             current = spark.read.parquet(f"{target_dir}/rows/v={version}").select(*COLUMNS)
-            delivered = current.unionByName(delivered)
+            delivered = current.withColumn(DAY_COL, F.lit(None).cast("date")).unionByName(delivered)
         version += 1
+        state_changes(delivered).write.mode("overwrite").parquet(f"{target_dir}/changes/v={version}")
         latest_rows(delivered).write.mode("overwrite").parquet(f"{target_dir}/rows/v={version}")
         ledger = spark.createDataFrame([(d, version) for d in batch], "day string, version int")
         ledger.coalesce(1).write.mode("append").parquet(f"{target_dir}/ledger")
@@ -135,6 +158,14 @@ def upsert_deliveries(
     return summarize(spark.read.parquet(f"{target_dir}/rows/v={version}"))
 
 
+def table_after(spark: SparkSession, target_dir: str, day: dt.date) -> DataFrame:
+    """The table as it stood after the delivery of ``day``."""
+    _, version = applied_days(spark, target_dir)
+    last = F.max_by(F.struct("latest_date", "score", "n_rows"), F.struct("v", "day"))
+    return (spark.read.parquet(f"{target_dir}/changes").filter((F.col("v") <= version) & (F.col("day") <= F.lit(day)))
+            .groupBy("camis").agg(last.alias("s")).select("camis", "s.*"))
+
+
 # -------------------------------------------------------------- streaming
 
 _STATE = "latest long, fps array<string>, scores array<double>"
