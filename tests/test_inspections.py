@@ -1,5 +1,6 @@
 import pytest
 
+from fieldwork.operators.relational import dealt
 from fieldwork.plans import inspections as q
 from fieldwork.plans import inspections_sql as sql
 from fieldwork.plans import passes, venues
@@ -37,3 +38,15 @@ def test_results_of_one_input_survive_a_run_on_another(spark, sf0001, sf001):
         size = first.count()
         assert job(spark, sf001).count() > size
         assert len(first.collect()) == size
+
+
+def test_only_rows_without_a_score_are_compared_to_find_unscored_inspections(spark, sf0001, capsys):
+    q.unscored_inspections(spark, sf0001).explain()
+    whole_rows = [line for line in capsys.readouterr().out.splitlines() if "Scan parquet" in line and "dba" in line]
+    assert whole_rows and all("IsNull(score)" in line for line in whole_rows)
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark):
+    rows = spark.range(100)
+    assert dealt(rows, ["id"], 100, rows_per_task=5).rdd.getNumPartitions() == 20
+    assert dealt(rows, ["id"], 100) is rows
