@@ -32,7 +32,7 @@ def inspection_report_set(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = out_dir or work_path(spark, "inspections", f"reports-{input_tag(data_dir)}")
     run = fresh_path(spark, "inspections", "report_run")
-    inputs = f"{run}/inputs"
+    inputs = inspections.CleanedDir(f"{run}/inputs")
     unscored = inspections.unscored_inspections(spark, data_dir, cleaned_dir=table_path(inputs, "webextract"))
     for name in LOOKUPS:
         read_table(spark, data_dir, name).write.parquet(table_path(inputs, name))

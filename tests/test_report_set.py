@@ -35,3 +35,8 @@ def test_a_stopped_run_leaves_the_published_reports(spark, sf0001, odd, scratch,
     with pytest.raises(RuntimeError):
         report_set.inspection_report_set(spark, odd, scratch)
     assert sorted(map(tuple, report_set.published_reports(spark, scratch).collect()), key=str) == first
+
+
+def test_reports_take_the_cleaned_extract_as_it_is(spark, sf0001, capsys):
+    inspections.cleaned_extract(spark, inspections.CleanedDir(sf0001)).explain()
+    assert "Exchange" not in capsys.readouterr().out
