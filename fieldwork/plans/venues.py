@@ -9,12 +9,12 @@ residual model and a random forest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.nested import (
@@ -104,13 +104,22 @@ def city_model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str
 # ---------------------------------------------------------------- location
 
 
+def _cubes_within(points: DataFrame, axes: dict[str, Column], cube: Callable[[Column], Column], reach: float) -> DataFrame:
+    """Every point once per cube that comes within ``reach`` of it on all axes."""
+    for axis, km in axes.items():
+        points = points.withColumn(axis, F.explode(F.sequence(cube(km - reach), cube(km + reach))))
+    return points
+
+
 def venue_local_competition(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Per venue and category: the other open venues of the category within ``radius_km``
     (great-circle distance) and their mean stars; venues without coordinates are left out.
 
-    Venues at one point are added up first. Points meet through cubes of the
-    radius' width around the globe's centre, so neither the poles nor the date
-    line are special, and a pair of points is dropped or added up where it arises.
+    Venues at one point are added up first. Points meet through cubes around
+    the globe's centre, so neither the poles nor the date line are special, and
+    a pair of points is dropped or added up where it arises. The cubes are three
+    times as wide as the radius: a point asks only those within its reach,
+    less than five on average.
     """
     listed = venues(spark, data_dir).dropna(subset=LOCATION).select(
         ID, *LOCATION, "open", "stars", F.explode(F.array_distinct(F.array_compact("categories"))).alias("category"))
@@ -118,11 +127,10 @@ def venue_local_competition(spark: SparkSession, data_dir: str, radius_km: float
     points = listed.groupBy(*place).agg(F.count_if("open").alias("n"), F.sum(F.when(F.col("open"), F.col("stars"))).alias("sum"))
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    width = radius_km * (1 + 1e-6)
-    cubes = points.select("*", *[F.floor(EARTH_KM * v / width).alias(a) for a, v in axes.items()])
-    asked = cubes.select(*place, "x", "y", "z")
-    for axis in axes:
-        asked = asked.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    reach = radius_km * (1 + 1e-6)
+    cube = lambda km: F.floor(km / (3 * reach))
+    asked = _cubes_within(points.select(*place), {a: EARTH_KM * v for a, v in axes.items()}, cube, reach)
+    cubes = points.select("*", *[cube(EARTH_KM * v).alias(a) for a, v in axes.items()])
     rivals = cubes.filter("n > 0").select("category", "x", "y", "z", "n", "sum", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
     chord = half("latitude", "_lat") + F.cos(F.radians("latitude")) * F.cos(F.radians("_lat")) * half("longitude", "_lon")

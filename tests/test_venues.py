@@ -217,3 +217,9 @@ def test_rivals_across_the_date_line_and_at_the_pole(spark, tmp_path, sf0001):
     spark.createDataFrame([tuple(r[c] for c in given.columns) for r in rows], given.schema).write.parquet(f"{tmp_path}/venues.parquet")
     got = {r.business_id: (r.rivals, r.rival_stars) for r in q.venue_local_competition(spark, str(tmp_path)).collect()}
     assert got == {"a": (1, 4.0), "b": (1, 4.0), "c": (0, None), "d": (1, 4.0)}
+
+
+def test_a_point_asks_few_cubes(spark):
+    points = spark.range(1000).select(*[(F.rand(i) * 1000).alias(f"km{i}") for i in range(3)])
+    asked = q._cubes_within(points, {f"c{i}": F.col(f"km{i}") for i in range(3)}, lambda km: F.floor(km / 3), 1.0)
+    assert 1000 < asked.count() < 6000
