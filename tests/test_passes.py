@@ -245,3 +245,11 @@ def test_importance_solves_its_equations(spark, sf0001):
         walk = np.where(w.sum(axis=1, keepdims=True) > 0, w / np.maximum(w.sum(axis=1, keepdims=True), 1), 1 / len(players))
         want = np.linalg.solve(np.eye(len(players)) - 0.85 * walk.T, np.full(len(players), 0.15 / len(players)))
         np.testing.assert_allclose(g.importance, want, atol=1e-10)
+
+
+def test_edge_lists_are_saved_per_graph_and_not_read_again(spark, sf0001, tmp_path):
+    out = str(tmp_path / "edges")
+    found = q.pass_edge_lists(spark, sf0001, out_dir=out)
+    assert not any(f.startswith(f"file://{out}") for f in found.inputFiles())
+    saved = spark.read.schema(found.schema).parquet(out).select(found.columns)
+    assert saved.exceptAll(found).isEmpty() and found.exceptAll(saved).isEmpty()
